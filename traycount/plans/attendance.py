@@ -178,3 +178,87 @@ def average_daily_attendance(attendance: DataFrame) -> DataFrame:
         F.avg("attendance").alias("ada"),
         F.avg("membership").cast("double").alias("mean_membership"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# Plain SQL (DuckDB dialect) stating what the attendance jobs return, over the
+# tables registered as views under their own names.  Tests compare the Spark
+# jobs with it.
+
+def feed_date_sql(col: str) -> str:
+    """SQL text parsing a feed date exactly as ``parse_date`` does (strict layouts)."""
+    parts = [
+        ("\\d{4}-\\d{2}-\\d{2}", "%Y-%m-%d"),
+        ("\\d{1,2}/\\d{1,2}/\\d{4}", "%m/%d/%Y"),
+        ("\\d{1,2}/\\d{1,2}/\\d{4} \\d{1,2}:\\d{2}", "%m/%d/%Y %H:%M"),
+        ("\\d{1,2}/\\d{1,2}/\\d{4} \\d{1,2}:\\d{2}:\\d{2}", "%m/%d/%Y %H:%M:%S"),
+    ]
+    cases = [
+        f"CASE WHEN regexp_full_match({col}, '{rx}') THEN CAST(try_strptime({col}, '{fmt}') AS DATE) END"
+        for rx, fmt in parts
+    ]
+    return "coalesce(" + ", ".join(cases) + ")"
+
+
+PREPARED_ATTENDANCE_CTE = f"""
+parsed_feed AS (
+  SELECT line_no, feed, school_name, {feed_date_sql('att_date')} AS att_date, membership,
+         CASE WHEN isnan(absences) THEN NULL ELSE absences END AS absences,
+         CASE WHEN feed = 'plains' AND suffix(school_name, ' Middle School')
+                THEN left(school_name, length(school_name) - 14)
+              WHEN feed = 'plains' AND suffix(school_name, ' College Preparatory')
+                THEN left(school_name, length(school_name) - 20) END AS prefix
+  FROM attendance_feed
+),
+folded AS (
+  SELECT line_no, feed, school_name, att_date, membership, absences FROM parsed_feed WHERE prefix IS NULL
+  UNION ALL
+  SELECT min(line_no), 'plains', prefix || ' College Preparatory', att_date,
+         CAST(coalesce(sum(membership), 0) AS BIGINT), CAST(coalesce(sum(absences), 0) AS DOUBLE)
+  FROM parsed_feed WHERE prefix IS NOT NULL AND att_date IS NOT NULL GROUP BY prefix, att_date
+),
+rounded AS (
+  SELECT line_no, feed, school_name, att_date, membership,
+         CASE WHEN feed = 'plains' THEN round_even(absences, 0) ELSE absences END AS absences
+  FROM folded
+),
+prepared AS (
+  SELECT line_no, feed, school_name, att_date, membership, absences,
+         CAST(membership - absences AS DOUBLE) AS attendance
+  FROM rounded
+),
+lookup AS (
+  SELECT school_name, att_date, line_no AS att_line_no, attendance, membership FROM prepared
+  WHERE school_name IS NOT NULL AND att_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY school_name, att_date ORDER BY line_no) = 1
+)"""
+
+PREPARE_ATTENDANCE_SQL = f"WITH {PREPARED_ATTENDANCE_CTE}\nSELECT * FROM prepared"
+
+NORMALIZE_FEED_DATES_SQL = f"""
+SELECT line_no, feed, school_name, strftime({feed_date_sql('att_date')}, '%Y-%m-%d') AS att_date,
+       membership, absences, attendance
+FROM attendance_feed"""
+
+ATTENDANCE_REJECTS_SQL = f"""
+SELECT line_no, feed, source_file, school_name, att_date, reason FROM (
+  SELECT *, CASE
+      WHEN school_name IS NULL OR regexp_full_match(school_name, '\\s*') THEN 'no_school'
+      WHEN {feed_date_sql('att_date')} IS NULL THEN 'bad_date'
+      WHEN membership IS NULL THEN 'no_membership'
+      WHEN absences IS NULL OR isnan(absences) THEN 'no_absences'
+      WHEN membership - absences < 0 THEN 'negative' END AS reason
+  FROM attendance_feed) WHERE reason IS NOT NULL"""
+
+ATTENDANCE_KEY_CONFLICTS_SQL = f"""
+WITH {PREPARED_ATTENDANCE_CTE}
+SELECT school_name, att_date, count(*) AS row_count, count(DISTINCT feed) AS feed_count,
+       min(line_no) AS first_line_no, count(DISTINCT membership - absences) AS value_count
+FROM parsed_feed WHERE school_name IS NOT NULL AND att_date IS NOT NULL
+GROUP BY school_name, att_date HAVING count(*) > 1"""
+
+AVERAGE_DAILY_ATTENDANCE_SQL = f"""
+WITH {PREPARED_ATTENDANCE_CTE}
+SELECT school_name, count(attendance) AS school_days, avg(attendance) AS ada,
+       CAST(avg(membership) AS DOUBLE) AS mean_membership
+FROM lookup GROUP BY school_name"""

@@ -149,3 +149,63 @@ def participation_with_region(claims: DataFrame, attendance: DataFrame) -> DataF
     m = matched_claims(claims, attendance)
     rate = F.when(F.col("attendance") != 0, F.col("total_meal_count") / F.col("attendance"))
     return m.select("line_no", "region", rate.alias("participation_rate"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Plain SQL (DuckDB dialect) stating what the audit jobs return.
+
+def claim_date_sql(col: str) -> str:
+    """SQL text parsing a claim date as ``parse_date`` with the claim layouts does."""
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+        f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END, "
+        f"CASE WHEN regexp_full_match({col}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
+        f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END)"
+    )
+
+
+def _audit_ctes() -> str:
+    from traycount.plans.attendance import PREPARED_ATTENDANCE_CTE
+
+    return f"""{PREPARED_ATTENDANCE_CTE},
+keyed_claims AS (
+  SELECT line_no, campus || ' ' || site AS school_name, region, {claim_date_sql('sale_date')} AS sale_date,
+         meal_type, total_meal_count
+  FROM meal_claims
+),
+matched AS (
+  SELECT c.line_no, c.school_name, c.region, l.att_date, c.meal_type, c.total_meal_count, l.attendance
+  FROM keyed_claims c JOIN lookup l ON c.school_name = l.school_name AND c.sale_date = l.att_date
+),
+issues AS (
+  SELECT *, total_meal_count - attendance AS meals_over FROM matched WHERE total_meal_count > attendance
+)"""
+
+
+AUDIT_CTES = _audit_ctes()
+
+CLAIM_AUDIT_SQL = f"WITH {AUDIT_CTES}\nSELECT * FROM issues"
+
+CLEAN_CLAIMS_EXPORT_SQL = f"WITH {AUDIT_CTES}\nSELECT * FROM keyed_claims"
+
+UNMATCHED_CLAIMS_SQL = f"""
+WITH {AUDIT_CTES}
+SELECT line_no, school_name, sale_date, reason FROM (
+  SELECT c.line_no, c.school_name, c.sale_date,
+         CASE WHEN c.school_name IS NULL THEN 'no_school'
+              WHEN c.sale_date IS NULL THEN 'bad_date'
+              WHEN NOT EXISTS (SELECT 1 FROM lookup l WHERE l.school_name = c.school_name
+                               AND l.att_date = c.sale_date) THEN 'no_attendance' END AS reason
+  FROM keyed_claims c) WHERE reason IS NOT NULL"""
+
+DAILY_PARTICIPATION_SQL = f"""
+WITH {AUDIT_CTES}
+SELECT line_no, school_name, att_date, meal_type, total_meal_count, attendance,
+       CASE WHEN attendance <> 0 THEN total_meal_count / attendance END AS participation_rate
+FROM matched"""
+
+OVER_CLAIM_WEEKLY_SUMMARY_SQL = f"""
+WITH {AUDIT_CTES}
+SELECT region, CAST(date_trunc('week', att_date) AS DATE) AS week_start, count(*) AS issue_count,
+       count(DISTINCT school_name) AS school_count, sum(meals_over) AS meals_over_total
+FROM issues GROUP BY region, week_start"""

@@ -225,3 +225,73 @@ def claim_notices(issues: DataFrame, routing: DataFrame, by_school: DataFrame, a
         render_body().alias("body"),
         "file_name",
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# Plain SQL (DuckDB dialect) stating what the routing jobs return.
+
+def _notice_ctes() -> str:
+    from traycount.plans.audit import AUDIT_CTES
+
+    return f"""{AUDIT_CTES},
+by_school AS (
+  SELECT school_name, arg_min(region, line_no) AS region, arg_min(att_date, line_no) AS start_date,
+         CAST(arg_min(att_date, line_no) + INTERVAL 6 DAY AS DATE) AS end_date,
+         count(*) AS issue_count, sum(meals_over) AS meals_over_total
+  FROM (SELECT line_no, school_name, att_date, meals_over, coalesce(region, chr(0)) AS region FROM issues)
+  GROUP BY school_name
+),
+by_school_fixed AS (
+  SELECT school_name, CASE WHEN region = chr(0) THEN NULL ELSE region END AS region, start_date, end_date,
+         issue_count, meals_over_total FROM by_school
+),
+campus_hit AS (
+  SELECT f.school_name, c.display_name, c.email, c.roster_seq
+  FROM by_school_fixed f JOIN staff_roster c
+    ON contains(c.job_title, 'Cafeteria Manager') AND c.campus IS NOT NULL
+   AND contains(lower(f.school_name), lower(c.campus))
+  QUALIFY row_number() OVER (PARTITION BY f.school_name ORDER BY c.roster_seq) = 1
+),
+regional AS (
+  SELECT region, display_name, email FROM staff_roster
+  WHERE contains(job_title, 'Regional Manager') AND region IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY region ORDER BY roster_seq) = 1
+),
+routed AS (
+  SELECT f.*, h.school_name IS NOT NULL AS campus_found, r.region IS NOT NULL AS regional_found,
+         h.display_name AS c_name, h.email AS c_email, r.display_name AS r_name, r.email AS r_email
+  FROM by_school_fixed f LEFT JOIN campus_hit h ON f.school_name = h.school_name
+  LEFT JOIN regional r ON f.region = r.region
+)"""
+
+
+NOTICE_CTES = _notice_ctes()
+
+ISSUES_BY_SCHOOL_SQL = f"WITH {NOTICE_CTES}\nSELECT * FROM by_school_fixed"
+
+NOTICE_ROUTING_SQL = f"""
+WITH {NOTICE_CTES}
+SELECT school_name, region,
+       CASE WHEN campus_found AND NOT (c_name IS NULL OR regexp_full_match(c_name, '\\s*')) THEN c_name
+            ELSE r_name END AS to_name,
+       CASE WHEN campus_found AND NOT (c_email IS NULL OR regexp_full_match(c_email, '\\s*')) THEN c_email
+            ELSE r_email END AS to_email,
+       r_name AS cc_name, r_email AS cc_email, campus_found AS campus_manager_found
+FROM routed WHERE campus_found OR regional_found"""
+
+UNROUTABLE_SCHOOLS_SQL = f"""
+WITH {NOTICE_CTES}
+SELECT school_name, region, issue_count FROM routed WHERE NOT campus_found AND NOT regional_found"""
+
+CAMPUS_CONTACT_AMBIGUITY_SQL = f"""
+WITH {NOTICE_CTES},
+names AS (SELECT DISTINCT school_name FROM prepared WHERE school_name IS NOT NULL),
+hits AS (
+  SELECT n.school_name, c.roster_seq, c.campus
+  FROM names n JOIN staff_roster c
+    ON contains(c.job_title, 'Cafeteria Manager') AND c.campus IS NOT NULL
+   AND contains(lower(n.school_name), lower(c.campus))
+)
+SELECT school_name, count(DISTINCT lower(campus)) AS match_count, min(roster_seq) AS chosen_roster_seq,
+       arg_min(campus, roster_seq) AS chosen_campus
+FROM hits GROUP BY school_name HAVING count(DISTINCT lower(campus)) >= 2"""
