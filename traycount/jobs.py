@@ -139,3 +139,104 @@ def claim_notices(
     result = write_parquet(notices.claim_notices(issues, routing, by_school, as_of), out + "/_table")
     write_documents(result, out + "/html").count()
     return result
+
+
+# --------------------------------------------------------------------- sales
+
+SEMESTER_START = dt.date(2024, 1, 1)
+SEMESTER_END = dt.date(2024, 6, 30)
+
+
+def _extract(t: Tables, start, end, region=None) -> DataFrame:
+    from traycount.plans import sales
+
+    return sales.sales_extract(
+        t.bulk_sales, t.bulk_sale_lines, t.person_sales, t.person_sale_lines, t.schools, t.code_values,
+        start, end, region,
+    )
+
+
+def sales_extract(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    start=SEMESTER_START,
+    end=SEMESTER_END,
+    region: str | None = None,
+) -> DataFrame:
+    """Reimbursable student meal sales for a date range, written as CSV with a header."""
+    from traycount.plans.sales import check_range
+
+    check_range(start, end)
+    t = Tables(spark, tables_dir)
+    out = out_dir or new_run_folder(spark, "sales_extract")
+    rows = write_parquet(_extract(t, start, end, region), out + "/_table")
+    write_delimited(rows, out + "/csv")
+    return rows
+
+
+def sales_extract_region(
+    spark: SparkSession,
+    tables_dir: str,
+    start=dt.date(2024, 4, 17),
+    end=dt.date(2024, 4, 19),
+    region: str | None = "hill",
+) -> DataFrame:
+    """The extract for one region over three school days."""
+    from traycount.plans.sales import check_range
+
+    check_range(start, end)
+    return _extract(Tables(spark, tables_dir), start, end, region)
+
+
+def claims_from_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import sales
+
+    return sales.claims_from_sales(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
+
+
+def audit_from_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import sales
+
+    t = Tables(spark, tables_dir)
+    sold = sales.claims_from_sales(_extract(t, SEMESTER_START, SEMESTER_END))
+    return sales.audit_from_sales(sold, _attendance(t))
+
+
+def claims_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import sales
+
+    t = Tables(spark, tables_dir)
+    sold = sales.claims_from_sales(_extract(t, SEMESTER_START, SEMESTER_END))
+    return sales.claims_sales_reconciliation(audit.keyed_claims(t.meal_claims), sold)
+
+
+def monthly_reimbursable_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import sales
+
+    return sales.monthly_reimbursable_counts(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
+
+
+def voided_person_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import sales
+
+    t = Tables(spark, tables_dir)
+    return sales.voided_person_lines(t.person_sales, t.person_sale_lines)
+
+
+def sales_site_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import sales
+
+    t = Tables(spark, tables_dir)
+    causes = sales.extract_with_cause(
+        t.bulk_sales, t.bulk_sale_lines, t.person_sales, t.person_sale_lines, t.schools, t.code_values,
+        SEMESTER_START, SEMESTER_END,
+    )
+    return sales.sales_site_unknown(causes)
+
+
+def orphan_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import sales
+
+    t = Tables(spark, tables_dir)
+    return sales.orphan_sale_lines(t.bulk_sales, t.bulk_sale_lines, t.person_sales, t.person_sale_lines)
