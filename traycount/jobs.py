@@ -240,3 +240,69 @@ def orphan_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     return sales.orphan_sale_lines(t.bulk_sales, t.bulk_sale_lines, t.person_sales, t.person_sale_lines)
+
+
+# -------------------------------------------------------------------- access
+
+def _sync(t: Tables, as_of: dt.datetime, with_exceptions: bool = False):
+    from traycount.plans import access
+
+    exc = access.active_exceptions(t.role_exceptions, as_of) if with_exceptions else None
+    return access.sync_access(
+        t.app_users, t.role_grants, access.roster_requests(t.staff_roster), t.code_values, as_of, exc
+    )
+
+
+def _write_snapshots(spark: SparkSession, snaps, out_dir: str | None, job: str):
+    out = out_dir or new_run_folder(spark, job)
+    users = write_parquet(snaps.users, out + "/users")
+    grants = write_parquet(snaps.grants, out + "/role_grants")
+    return users, grants
+
+
+def sync_access_users(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Next users snapshot after applying the roster; both snapshots are written as a new version."""
+    users, _ = _write_snapshots(spark, _sync(Tables(spark, tables_dir), as_of), out_dir, "access_snapshot")
+    return users
+
+
+def sync_access_grants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Next role grants snapshot after applying the roster; written as a new version."""
+    _, grants = _write_snapshots(spark, _sync(Tables(spark, tables_dir), as_of), out_dir, "access_snapshot")
+    return grants
+
+
+def access_sync_changes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Preview of what a sync would change, without writing anything."""
+    from traycount.plans import access
+
+    t = Tables(spark, tables_dir)
+    snaps = _sync(t, as_of)
+    return access.access_sync_changes(t.app_users, t.role_grants, snaps.users, snaps.grants)
+
+
+def sync_access_with_exceptions(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Grants snapshot when active role exceptions, not sticky Agent, decide roles."""
+    _, grants = _write_snapshots(
+        spark, _sync(Tables(spark, tables_dir), as_of, with_exceptions=True), out_dir, "access_snapshot_exceptions"
+    )
+    return grants
+
+
+def user_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import access
+
+    t = Tables(spark, tables_dir)
+    return access.user_roles(t.app_users, t.role_grants, t.code_values)
+
+
+def duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans import access
+
+    return access.duplicate_accounts(Tables(spark, tables_dir).app_users)
