@@ -306,3 +306,44 @@ def duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from traycount.plans import access
 
     return access.duplicate_accounts(Tables(spark, tables_dir).app_users)
+
+
+# -------------------------------------------------------------- weekly review
+
+def feed_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from traycount.plans.loads import feed_load_report as report
+
+    t = Tables(spark, tables_dir)
+    return report(spark, t.attendance_feed, t.meal_claims, t.staff_roster)
+
+
+def weekly_claim_review(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The whole weekly review, writing every deliverable under one new run folder.
+
+    Writes ``attendance/`` (Parquet), ``clean_claims/`` (CSV with a header),
+    ``issues/`` (Parquet), ``notices/`` (one HTML file per notified school) and
+    ``load_report/`` (Parquet).  Inputs are only read.  Each stage reads the
+    previous stage's written output, so nothing is computed twice.
+    """
+    from traycount.plans.loads import feed_load_report as report
+
+    t = Tables(spark, tables_dir)
+    out = out_dir or new_run_folder(spark, "weekly_claim_review")
+    attendance = write_parquet(att.prepare_attendance(t.attendance_feed), out + "/attendance")
+    claims = write_parquet(audit.keyed_claims(t.meal_claims), out + "/_clean_claims")
+    write_delimited(claims, out + "/clean_claims")
+    issues = write_parquet(audit.claim_audit(t.meal_claims, attendance), out + "/issues")
+    by_school = notices.issues_by_school(issues)
+    routing = notices.notice_routing(by_school, t.staff_roster)
+    rendered = write_parquet(notices.claim_notices(issues, routing, by_school, as_of), out + "/_notices")
+    write_documents(rendered, out + "/notices").count()
+    write_parquet(report(spark, t.attendance_feed, t.meal_claims, t.staff_roster), out + "/load_report")
+    sent = rendered.select("school_name", "file_name", F.lit(True).alias("_sent"))
+    return by_school.join(sent, "school_name", "left").select(
+        "school_name",
+        "issue_count",
+        F.coalesce(F.col("_sent"), F.lit(False)).alias("notified"),
+        "file_name",
+    )
