@@ -53,32 +53,18 @@ def _member_prefix(name: Column, suffixes: Sequence[str]) -> Column:
     return expr
 
 
-def prepare_attendance(
-    feed: DataFrame,
-    split_feed: str = SPLIT_FEED,
-    member_suffixes: Sequence[str] = MEMBER_SUFFIXES,
-    merged_suffix: str = MERGED_SUFFIX,
-    rounded_feeds: Sequence[str] = (SPLIT_FEED,),
+def tag_members(
+    parsed: DataFrame, split_feed: str = SPLIT_FEED, member_suffixes: Sequence[str] = MEMBER_SUFFIXES
 ) -> DataFrame:
-    """One attendance row per feed row, except folded members (one row per school and day).
-
-    * Members: rows of ``split_feed`` whose name ends (case-sensitively) in one
-      of ``member_suffixes``.  Those with a date become one row per name prefix
-      and date named ``prefix + merged_suffix``; membership and absences are
-      summed (missing values add 0), ``line_no`` is the smallest member's.
-      Members without a date are dropped.
-    * Absences of ``rounded_feeds`` are rounded half to even; null stays null.
-    * ``attendance = membership - absences``; the stored figure is ignored and
-      the result is never clamped.
-    """
-    rows = parsed_feed_rows(feed)
+    """Parsed rows plus ``_prefix``: the name prefix of rows to fold, null for the others."""
     prefix = _member_prefix(F.col("school_name"), member_suffixes)
-    rows = rows.withColumn(
-        "_prefix", F.when(F.col("feed") == split_feed, prefix)
-    )
-    passthrough = rows.where(F.col("_prefix").isNull()).drop("_prefix")
-    merged = (
-        rows.where(F.col("_prefix").isNotNull() & F.col("att_date").isNotNull())
+    return parsed.withColumn("_prefix", F.when(F.col("feed") == split_feed, prefix))
+
+
+def fold_members(members: DataFrame, split_feed: str = SPLIT_FEED, merged_suffix: str = MERGED_SUFFIX) -> DataFrame:
+    """One row per name prefix and date: sums (missing values add 0), smallest ``line_no``."""
+    return (
+        members.where(F.col("_prefix").isNotNull() & F.col("att_date").isNotNull())
         .groupBy("_prefix", "att_date")
         .agg(
             F.min("line_no").alias("line_no"),
@@ -94,9 +80,12 @@ def prepare_attendance(
             "absences",
         )
     )
-    out = passthrough.unionByName(merged)
+
+
+def finish_attendance(rows: DataFrame, rounded_feeds: Sequence[str] = (SPLIT_FEED,)) -> DataFrame:
+    """Round the named feeds' absences half to even and recompute attendance."""
     absences = F.when(F.col("feed").isin(*rounded_feeds), F.bround("absences", 0)).otherwise(F.col("absences"))
-    return out.select(
+    return rows.select(
         "line_no",
         "feed",
         "school_name",
@@ -107,6 +96,30 @@ def prepare_attendance(
     )
 
 
+def prepare_attendance(
+    feed: DataFrame,
+    split_feed: str = SPLIT_FEED,
+    member_suffixes: Sequence[str] = MEMBER_SUFFIXES,
+    merged_suffix: str = MERGED_SUFFIX,
+    rounded_feeds: Sequence[str] = (SPLIT_FEED,),
+) -> DataFrame:
+    """One attendance row per feed row, except folded members (one row per school and day).
+
+    * Members: rows of ``split_feed`` whose name ends (case-sensitively) in one
+      of ``member_suffixes``.  Those with a date become one row per name prefix
+      and date named ``prefix + merged_suffix``; membership and absences are
+      summed (missing values add 0), ``line_no`` is the smallest member's.
+      Members without a date are dropped.
+    * Absences of ``rounded_feeds`` are rounded half to even; null stays null.
+    * ``attendance = membership - absences``; the stored figure is ignored and
+      the result is never clamped.
+    """
+    rows = tag_members(parsed_feed_rows(feed), split_feed, member_suffixes)
+    passthrough = rows.where(F.col("_prefix").isNull()).drop("_prefix")
+    merged = fold_members(rows, split_feed, merged_suffix)
+    return finish_attendance(passthrough.unionByName(merged), rounded_feeds)
+
+
 def attendance_lookup(attendance: DataFrame) -> DataFrame:
     """The row each (school_name, att_date) lookup uses: the smallest ``line_no``.
 

@@ -1,0 +1,48 @@
+"""Small helpers for the streaming tables kept under one root folder."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (checked on the driver)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
+def replace_partition(df: DataFrame, table_path: str, column: str, value: str) -> None:
+    """Replace one partition of a table, also when the new content is empty."""
+    df.drop(column).write.mode("overwrite").parquet(f"{table_path}/{column}={value}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` with a declared schema, or an empty one before its first write."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Distinct non-null values of a low-cardinality column (dates touched by one batch)."""
+    return [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
+
+
+def with_column_type(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])
