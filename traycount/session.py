@@ -26,6 +26,10 @@ def local_session(cores: int = 8, partitions: int | None = None, app: str = "tra
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Only dimension-sized sides are broadcast at run time; fact-to-fact
+        # joins stay partitioned so they use every core.
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "2MB")
+        .config("spark.sql.autoBroadcastJoinThreshold", "2MB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
