@@ -120,6 +120,47 @@ def prepare_attendance(
     return finish_attendance(passthrough.unionByName(merged), rounded_feeds)
 
 
+def relabel_schools(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Give aliased schools their target name; ``aliases`` holds ``feed, source, target``.
+
+    The alias list is a handful of rows per feed and is broadcast.  Adds
+    ``_aliased`` (true for rows whose name was listed, the target included
+    when it lists itself as a source).
+    """
+    a = F.broadcast(aliases.select(
+        F.col("feed").alias("_a_feed"), F.col("source").alias("_a_source"), F.col("target").alias("_a_target")
+    ))
+    j = rows.join(a, (rows["feed"] == a["_a_feed"]) & (rows["school_name"] == a["_a_source"]), "left")
+    return j.select(
+        *[F.coalesce(F.col("_a_target"), F.col(c)).alias(c) if c == "school_name" else F.col(c) for c in rows.columns],
+        F.col("_a_target").isNotNull().alias("_aliased"),
+    )
+
+
+def prepare_attendance_with_aliases(
+    feed: DataFrame, aliases: DataFrame, rounded_feeds: Sequence[str] = (SPLIT_FEED,)
+) -> DataFrame:
+    """Variant of ``prepare_attendance`` whose folding follows an explicit alias list.
+
+    Aliased rows with a date are summed per target name and date (missing
+    values add 0, smallest ``line_no``); aliased rows without a date are
+    dropped; other rows pass through.  Rounding and attendance as in
+    ``prepare_attendance``.
+    """
+    rows = relabel_schools(parsed_feed_rows(feed), aliases)
+    passthrough = rows.where(~F.col("_aliased")).drop("_aliased")
+    merged = (
+        rows.where(F.col("_aliased") & F.col("att_date").isNotNull())
+        .groupBy("feed", "school_name", "att_date")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.coalesce(F.sum("membership"), F.lit(0)).cast("long").alias("membership"),
+            F.coalesce(F.sum("absences"), F.lit(0.0)).alias("absences"),
+        )
+    )
+    return finish_attendance(passthrough.unionByName(merged), rounded_feeds)
+
+
 def attendance_lookup(attendance: DataFrame) -> DataFrame:
     """The row each (school_name, att_date) lookup uses: the smallest ``line_no``.
 
