@@ -347,3 +347,13 @@ def weekly_claim_review(
         F.coalesce(F.col("_sent"), F.lit(False)).alias("notified"),
         "file_name",
     )
+
+
+def feed_arrival_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: rows received, late rows and days late."""
+    return att.feed_arrival_latency(Tables(spark, tables_dir).attendance_feed)
+
+
+def claim_resubmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim keys sent in more than one row."""
+    return audit.claim_resubmissions(Tables(spark, tables_dir).meal_claims)

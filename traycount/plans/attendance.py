@@ -316,3 +316,35 @@ WITH {PREPARED_ATTENDANCE_CTE}
 SELECT school_name, count(attendance) AS school_days, avg(attendance) AS ada,
        CAST(avg(membership) AS DOUBLE) AS mean_membership
 FROM lookup GROUP BY school_name"""
+
+
+LATE_AFTER_DAYS = 1  # a feed row is late when it arrives more than a day after its school day
+
+
+def feed_arrival_latency(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per feed: how many rows arrived, how many were late and by how many days.
+
+    Days late is the UTC arrival date minus the parsed school day; rows
+    without a usable date count in ``row_count`` only.
+    """
+    days = F.datediff(F.to_date("loaded_at"), parse_date("att_date", FEED_DATE_FORMATS))
+    return (
+        feed.select("feed", days.alias("days"))
+        .groupBy("feed")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count("days").alias("dated_rows"),
+            F.count(F.when(F.col("days") > late_after_days, F.lit(1))).alias("late_rows"),
+            F.max("days").cast("long").alias("max_days_late"),
+            F.avg("days").alias("mean_days_late"),
+        )
+    )
+
+
+FEED_ARRIVAL_LATENCY_SQL = f"""
+SELECT feed, count(*) AS row_count, count(days) AS dated_rows,
+       count(CASE WHEN days > {LATE_AFTER_DAYS} THEN 1 END) AS late_rows,
+       CAST(max(days) AS BIGINT) AS max_days_late, avg(days) AS mean_days_late
+FROM (SELECT feed, date_diff('day', {feed_date_sql('att_date')}, CAST(loaded_at AS DATE)) AS days
+      FROM attendance_feed)
+GROUP BY feed"""

@@ -209,3 +209,35 @@ WITH {AUDIT_CTES}
 SELECT region, CAST(date_trunc('week', att_date) AS DATE) AS week_start, count(*) AS issue_count,
        count(DISTINCT school_name) AS school_count, sum(meals_over) AS meals_over_total
 FROM issues GROUP BY region, week_start"""
+
+
+def claim_resubmissions(claims: DataFrame) -> DataFrame:
+    """Claim keys (school, day, meal type text) sent in more than one row.
+
+    Each row is audited on its own, so a re-sent claim with other counts can
+    raise a second issue; this lists such keys with the number of rows, files
+    and distinct counts, and the first row in arrival order.
+    """
+    keyed = keyed_claims(claims).where(F.col("school_name").isNotNull() & F.col("sale_date").isNotNull())
+    files = claims.select("line_no", "source_file")
+    return (
+        keyed.join(files, "line_no")
+        .groupBy("school_name", "sale_date", "meal_type")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.countDistinct("source_file").alias("file_count"),
+            F.countDistinct("total_meal_count").alias("count_values"),
+            F.min("line_no").alias("first_line_no"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
+CLAIM_RESUBMISSIONS_SQL = f"""
+WITH {AUDIT_CTES}
+SELECT k.school_name, k.sale_date, k.meal_type, count(*) AS row_count,
+       count(DISTINCT m.source_file) AS file_count, count(DISTINCT k.total_meal_count) AS count_values,
+       min(k.line_no) AS first_line_no
+FROM keyed_claims k JOIN meal_claims m ON m.line_no = k.line_no
+WHERE k.school_name IS NOT NULL AND k.sale_date IS NOT NULL
+GROUP BY k.school_name, k.sale_date, k.meal_type HAVING count(*) > 1"""
