@@ -15,9 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traycount.plans import access
 from traycount.plans import attendance as att
 from traycount.plans import audit
 from traycount.plans import notices
+from traycount.plans import sales
+from traycount.plans.loads import feed_load_report as _load_report
 from traycount.session import new_run_folder
 from traycount.sources.sinks import write_delimited, write_documents, write_parquet, write_per_feed_tsv
 from traycount.sources.tables import Tables
@@ -148,8 +151,6 @@ SEMESTER_END = dt.date(2024, 6, 30)
 
 
 def _extract(t: Tables, start, end, region=None) -> DataFrame:
-    from traycount.plans import sales
-
     return sales.sales_extract(
         t.bulk_sales, t.bulk_sale_lines, t.person_sales, t.person_sale_lines, t.schools, t.code_values,
         start, end, region,
@@ -165,9 +166,7 @@ def sales_extract(
     region: str | None = None,
 ) -> DataFrame:
     """Reimbursable student meal sales for a date range, written as CSV with a header."""
-    from traycount.plans.sales import check_range
-
-    check_range(start, end)
+    sales.check_range(start, end)
     t = Tables(spark, tables_dir)
     out = out_dir or new_run_folder(spark, "sales_extract")
     rows = write_parquet(_extract(t, start, end, region), out + "/_table")
@@ -183,50 +182,36 @@ def sales_extract_region(
     region: str | None = "hill",
 ) -> DataFrame:
     """The extract for one region over three school days."""
-    from traycount.plans.sales import check_range
-
-    check_range(start, end)
+    sales.check_range(start, end)
     return _extract(Tables(spark, tables_dir), start, end, region)
 
 
 def claims_from_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import sales
-
     return sales.claims_from_sales(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
 
 
 def audit_from_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import sales
-
     t = Tables(spark, tables_dir)
     sold = sales.claims_from_sales(_extract(t, SEMESTER_START, SEMESTER_END))
     return sales.audit_from_sales(sold, _attendance(t))
 
 
 def claims_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import sales
-
     t = Tables(spark, tables_dir)
     sold = sales.claims_from_sales(_extract(t, SEMESTER_START, SEMESTER_END))
     return sales.claims_sales_reconciliation(audit.keyed_claims(t.meal_claims), sold)
 
 
 def monthly_reimbursable_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import sales
-
     return sales.monthly_reimbursable_counts(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
 
 
 def voided_person_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import sales
-
     t = Tables(spark, tables_dir)
     return sales.voided_person_lines(t.person_sales, t.person_sale_lines)
 
 
 def sales_site_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import sales
-
     t = Tables(spark, tables_dir)
     causes = sales.extract_with_cause(
         t.bulk_sales, t.bulk_sale_lines, t.person_sales, t.person_sale_lines, t.schools, t.code_values,
@@ -236,8 +221,6 @@ def sales_site_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import sales
-
     t = Tables(spark, tables_dir)
     return sales.orphan_sale_lines(t.bulk_sales, t.bulk_sale_lines, t.person_sales, t.person_sale_lines)
 
@@ -245,8 +228,6 @@ def orphan_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- access
 
 def _sync(t: Tables, as_of: dt.datetime, with_exceptions: bool = False):
-    from traycount.plans import access
-
     exc = access.active_exceptions(t.role_exceptions, as_of) if with_exceptions else None
     return access.sync_access(
         t.app_users, t.role_grants, access.roster_requests(t.staff_roster), t.code_values, as_of, exc
@@ -278,8 +259,6 @@ def sync_access_grants(
 
 def access_sync_changes(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Preview of what a sync would change, without writing anything."""
-    from traycount.plans import access
-
     t = Tables(spark, tables_dir)
     snaps = _sync(t, as_of)
     return access.access_sync_changes(t.app_users, t.role_grants, snaps.users, snaps.grants)
@@ -296,25 +275,19 @@ def sync_access_with_exceptions(
 
 
 def user_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import access
-
     t = Tables(spark, tables_dir)
     return access.user_roles(t.app_users, t.role_grants, t.code_values)
 
 
 def duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans import access
-
     return access.duplicate_accounts(Tables(spark, tables_dir).app_users)
 
 
 # -------------------------------------------------------------- weekly review
 
 def feed_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from traycount.plans.loads import feed_load_report as report
-
     t = Tables(spark, tables_dir)
-    return report(spark, t.attendance_feed, t.meal_claims, t.staff_roster)
+    return _load_report(spark, t.attendance_feed, t.meal_claims, t.staff_roster)
 
 
 def weekly_claim_review(
@@ -327,8 +300,6 @@ def weekly_claim_review(
     ``load_report/`` (Parquet).  Inputs are only read.  Each stage reads the
     previous stage's written output, so nothing is computed twice.
     """
-    from traycount.plans.loads import feed_load_report as report
-
     t = Tables(spark, tables_dir)
     out = out_dir or new_run_folder(spark, "weekly_claim_review")
     attendance = write_parquet(att.prepare_attendance(t.attendance_feed), out + "/attendance")
@@ -339,7 +310,7 @@ def weekly_claim_review(
     routing = notices.notice_routing(by_school, t.staff_roster)
     rendered = write_parquet(notices.claim_notices(issues, routing, by_school, as_of), out + "/_notices")
     write_documents(rendered, out + "/notices").count()
-    write_parquet(report(spark, t.attendance_feed, t.meal_claims, t.staff_roster), out + "/load_report")
+    write_parquet(_load_report(spark, t.attendance_feed, t.meal_claims, t.staff_roster), out + "/load_report")
     sent = rendered.select("school_name", "file_name", F.lit(True).alias("_sent"))
     return by_school.join(sent, "school_name", "left").select(
         "school_name",

@@ -234,7 +234,7 @@ def average_daily_attendance(attendance: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL of the results
 # Plain SQL (DuckDB dialect) stating what the attendance jobs return, over the
 # tables registered as views under their own names.  Tests compare the Spark
 # jobs with it.

@@ -151,7 +151,7 @@ def participation_with_region(claims: DataFrame, attendance: DataFrame) -> DataF
     return m.select("line_no", "region", rate.alias("participation_rate"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL of the results
 # Plain SQL (DuckDB dialect) stating what the audit jobs return.
 
 def claim_date_sql(col: str) -> str:

@@ -227,7 +227,7 @@ def claim_notices(issues: DataFrame, routing: DataFrame, by_school: DataFrame, a
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL of the results
 # Plain SQL (DuckDB dialect) stating what the routing jobs return.
 
 def _notice_ctes() -> str:
