@@ -2,7 +2,7 @@
 
 Layout under ``root``:
 
-* ``rows/batch_id=N``        rows that need no folding, final values.
+* ``rows/att_date=D/batch_id=N`` rows that need no folding, final values.
 * ``members/att_date=D/...`` dated rows of the split-reporting feed to fold.
 * ``merged/att_date=D``      folded rows, recomputed for the dates a batch touches.
 
@@ -38,6 +38,7 @@ ATTENDANCE_SCHEMA = T.StructType(
         T.StructField("attendance", T.DoubleType()),
     ]
 )
+_ROWS_SCHEMA = T.StructType(list(ATTENDANCE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 _MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType()),
@@ -68,7 +69,7 @@ class AttendanceStore:
         plain = finish_attendance(tagged.where(F.col("_prefix").isNull())).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
-        overwrite_partitions(plain, self.rows_path, ["batch_id"])
+        overwrite_partitions(plain, self.rows_path, ["att_date", "batch_id"])
         members = tagged.where(F.col("_prefix").isNotNull() & F.col("att_date").isNotNull()).select(
             *[f.name for f in _MEMBER_SCHEMA.fields]
         )
@@ -81,11 +82,12 @@ class AttendanceStore:
         return sorted(set(distinct_values(plain, "att_date")) | set(member_dates))
 
     def read(self) -> DataFrame:
-        rows = read_or_empty(self.spark, self.rows_path, ATTENDANCE_SCHEMA)
+        rows = read_or_empty(self.spark, self.rows_path, _ROWS_SCHEMA)
         merged = read_or_empty(self.spark, self.merged_path, ATTENDANCE_SCHEMA)
         return rows.select(*ATTENDANCE_COLUMNS).unionByName(merged.select(*ATTENDANCE_COLUMNS))
 
     def read_dates(self, dates: list) -> DataFrame:
+        """Rows of some dates only; both stores are partitioned by date, so others are not read."""
         return self.read().where(F.col("att_date").isin(dates))
 
 
