@@ -1,0 +1,28 @@
+"""Append-only streaming stores: a replayed batch counts once, a key's latest version wins."""
+
+import datetime as dt
+
+from pyspark.sql import types as T
+
+from traycount.streaming.stores import BatchTable, KeyedVersions
+
+SCHEMA = T.StructType([T.StructField("x", T.LongType()), T.StructField("d", T.DateType())])
+D1, D2 = dt.date(2024, 1, 8), dt.date(2024, 1, 9)
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    t = BatchTable(spark, str(tmp_path / "t"), SCHEMA, ["d"])
+    t.write(spark.createDataFrame([(1, D1), (2, D2)], SCHEMA), 0)
+    t.write(spark.createDataFrame([(1, D1), (2, D2)], SCHEMA), 0)
+    t.write(spark.createDataFrame([], SCHEMA), 1)
+    t.write(spark.createDataFrame([(3, None)], SCHEMA), 2)
+    assert sorted((r.x, r.d) for r in t.read().collect()) == sorted([(1, D1), (2, D2), (3, None)], key=str)
+    assert [r.x for r in t.read().where("d = date'2024-01-08'").collect()] == [1]
+
+
+def test_latest_version_per_key_and_empty_versions(spark, tmp_path):
+    k = KeyedVersions(spark, str(tmp_path / "k"), SCHEMA, "d")
+    k.write_keys(spark.createDataFrame([(1, D1), (2, D2)], SCHEMA), 0, [D1, D2])
+    k.write_keys(spark.createDataFrame([], SCHEMA), 1, [D1])
+    k.write_keys(spark.createDataFrame([(5, D2)], SCHEMA), 2, [D2])
+    assert [(r.x, r.d) for r in k.read().collect()] == [(5, D2)]

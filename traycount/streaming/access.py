@@ -1,9 +1,9 @@
 """Access sync as a stream: roster records are applied batch by batch as they are sent.
 
-Snapshots are versioned by batch: batch ``N`` reads ``users/v=N`` and
-``role_grants/v=N`` and writes ``v=N+1``, never the version it reads.  A batch
-replayed after a stop reads the same version and rewrites the same output,
-so no request is applied twice.  Version 0 is the starting snapshot.
+Snapshots are versioned by batch: batch ``N`` reads version ``N`` of the users
+and grants and writes version ``N+1``, never the version it reads.  A batch
+replayed after a stop reads the same version and keeps an already committed
+``N+1``, so no request is applied twice.  Version 0 is the starting snapshot.
 Applying the requests batch by batch equals applying them all at once
 because each batch starts from the state the earlier requests left.
 """
@@ -17,34 +17,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from traycount.plans.access import GRANT_COLUMNS, USER_COLUMNS, roster_requests, sync_access
 from traycount.sources.tables import SCHEMAS
-from traycount.streaming.stores import path_exists
+from traycount.streaming.stores import BatchTable
 
 
 class SnapshotStore:
+    """Users and grants snapshot versions; version ``v`` is committed once per table."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
+        self.tables = {
+            "users": BatchTable(spark, self.root + "/users", SCHEMAS["app_users"]),
+            "role_grants": BatchTable(spark, self.root + "/role_grants", SCHEMAS["role_grants"]),
+        }
 
     def has(self, version: int) -> bool:
-        return path_exists(self.spark, self.path("users", version) + "/_SUCCESS") and path_exists(
-            self.spark, self.path("role_grants", version) + "/_SUCCESS"
-        )
+        return all(version in t.committed_batches() for t in self.tables.values())
 
     def read(self, table: str, version: int) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["app_users" if table == "users" else "role_grants"]).parquet(
-            self.path(table, version)
-        )
+        t = self.tables[table]
+        attempt = t.committed_batches()[version]
+        return self.spark.read.schema(t.schema).parquet(t.batch_path(version, attempt))
 
     def write(self, users: DataFrame, grants: DataFrame, version: int) -> None:
-        users.select(*USER_COLUMNS).write.mode("overwrite").parquet(self.path("users", version))
-        grants.select(*GRANT_COLUMNS).write.mode("overwrite").parquet(self.path("role_grants", version))
+        """Write a version; a table already committed for it (a replayed batch) is kept."""
+        for name, df in (("users", users.select(*USER_COLUMNS)), ("role_grants", grants.select(*GRANT_COLUMNS))):
+            if version not in self.tables[name].committed_batches():
+                self.tables[name].write(df, version)
 
     def latest(self) -> int:
+        versions = set.intersection(*(set(t.committed_batches()) for t in self.tables.values()))
         v = 0
-        while self.has(v + 1):
+        while v + 1 in versions:
             v += 1
         return v
 

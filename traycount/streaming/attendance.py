@@ -1,10 +1,10 @@
 """Attendance ingest as a stream: feed files become the attendance table as they arrive.
 
-Layout under ``root``:
+Layout under ``root`` (append-only, see ``streaming.stores``):
 
-* ``rows/att_date=D/batch_id=N`` rows that need no folding, final values.
-* ``members/att_date=D/...`` dated rows of the split-reporting feed to fold.
-* ``merged/att_date=D``      folded rows, recomputed for the dates a batch touches.
+* ``rows``     rows that need no folding, final values, per batch and date.
+* ``members``  dated rows of the split-reporting feed to fold, per batch and date.
+* ``merged``   folded rows, recomputed for the dates a batch touches.
 
 The attendance table is ``rows`` plus ``merged``; ``read_attendance`` returns
 it.  A member arriving late or in another batch than the rest of its group
@@ -25,7 +25,7 @@ from traycount.plans.attendance import (
     parsed_feed_rows,
     tag_members,
 )
-from traycount.streaming.stores import distinct_values, overwrite_partitions, read_or_empty
+from traycount.streaming.stores import BatchTable, KeyedVersions, distinct_values
 
 ATTENDANCE_SCHEMA = T.StructType(
     [
@@ -38,7 +38,6 @@ ATTENDANCE_SCHEMA = T.StructType(
         T.StructField("attendance", T.DoubleType()),
     ]
 )
-_ROWS_SCHEMA = T.StructType(list(ATTENDANCE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 _MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType()),
@@ -48,7 +47,6 @@ _MEMBER_SCHEMA = T.StructType(
         T.StructField("absences", T.DoubleType()),
         T.StructField("_prefix", T.StringType()),
         T.StructField("att_date", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -59,32 +57,27 @@ class AttendanceStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows_path = self.root + "/rows"
-        self.members_path = self.root + "/members"
-        self.merged_path = self.root + "/merged"
+        self.rows = BatchTable(spark, self.root + "/rows", ATTENDANCE_SCHEMA, ["att_date"])
+        self.members = BatchTable(spark, self.root + "/members", _MEMBER_SCHEMA, ["att_date"])
+        self.merged = KeyedVersions(spark, self.root + "/merged", ATTENDANCE_SCHEMA, "att_date")
 
     def apply(self, feed_rows: DataFrame, batch_id: int) -> list:
         """Fold one batch of raw feed rows in; returns the dates whose attendance changed."""
-        tagged = tag_members(parsed_feed_rows(feed_rows)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        plain = finish_attendance(tagged.where(F.col("_prefix").isNull())).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        overwrite_partitions(plain, self.rows_path, ["att_date", "batch_id"])
-        members = tagged.where(F.col("_prefix").isNotNull() & F.col("att_date").isNotNull()).select(
-            *[f.name for f in _MEMBER_SCHEMA.fields]
-        )
+        tagged = tag_members(parsed_feed_rows(feed_rows))
+        plain = finish_attendance(tagged.where(F.col("_prefix").isNull()))
+        self.rows.write(plain, batch_id)
+        members = tagged.where(F.col("_prefix").isNotNull() & F.col("att_date").isNotNull())
+        self.members.write(members, batch_id)
         member_dates = distinct_values(members, "att_date")
         if member_dates:
-            overwrite_partitions(members, self.members_path, ["att_date", "batch_id"])
-            stored = read_or_empty(self.spark, self.members_path, _MEMBER_SCHEMA)
-            merged = finish_attendance(fold_members(stored.where(F.col("att_date").isin(member_dates))))
-            overwrite_partitions(merged.select(*ATTENDANCE_COLUMNS), self.merged_path, ["att_date"])
+            stored = self.members.read().where(F.col("att_date").isin(member_dates))
+            merged = finish_attendance(fold_members(stored))
+            self.merged.write_keys(merged.select(*ATTENDANCE_COLUMNS), batch_id, member_dates)
         return sorted(set(distinct_values(plain, "att_date")) | set(member_dates))
 
     def read(self) -> DataFrame:
-        rows = read_or_empty(self.spark, self.rows_path, _ROWS_SCHEMA)
-        merged = read_or_empty(self.spark, self.merged_path, ATTENDANCE_SCHEMA)
-        return rows.select(*ATTENDANCE_COLUMNS).unionByName(merged.select(*ATTENDANCE_COLUMNS))
+        rows = self.rows.read().select(*ATTENDANCE_COLUMNS)
+        return rows.unionByName(self.merged.read().select(*ATTENDANCE_COLUMNS))
 
     def read_dates(self, dates: list) -> DataFrame:
         """Rows of some dates only; both stores are partitioned by date, so others are not read."""

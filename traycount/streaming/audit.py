@@ -19,13 +19,7 @@ from traycount.plans.audit import ISSUE_COLUMNS, keyed_claims, over_claims
 from traycount.plans.attendance import attendance_lookup
 from traycount.sources.tables import SCHEMAS
 from traycount.streaming.attendance import AttendanceStore
-from traycount.streaming.stores import (
-    distinct_values,
-    overwrite_partitions,
-    path_exists,
-    read_or_empty,
-    replace_partition,
-)
+from traycount.streaming.stores import BatchTable, KeyedVersions, distinct_values
 
 ISSUE_SCHEMA = T.StructType(
     [
@@ -47,7 +41,6 @@ _CLAIM_SCHEMA = T.StructType(
         T.StructField("meal_type", T.StringType()),
         T.StructField("total_meal_count", T.LongType()),
         T.StructField("sale_date", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -66,8 +59,8 @@ class IssueStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.attendance = AttendanceStore(spark, self.root + "/attendance")
-        self.claims_path = self.root + "/claims"
-        self.issues_path = self.root + "/issues"
+        self.claims = BatchTable(spark, self.root + "/claims", _CLAIM_SCHEMA, ["sale_date"])
+        self.issues = KeyedVersions(spark, self.root + "/issues", ISSUE_SCHEMA, "att_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         att_rows = batch.where(F.col(SOURCE_COL) == "attendance").select(
@@ -78,17 +71,12 @@ class IssueStore:
         )
         touched = set(self.attendance.apply(att_rows, batch_id))
         keyed = keyed_claims(claim_rows).where(F.col("school_name").isNotNull() & F.col("sale_date").isNotNull())
-        keyed = keyed.withColumn("batch_id", F.lit(batch_id).cast("long")).select(
-            *[f.name for f in _CLAIM_SCHEMA.fields]
-        )
-        claim_dates = distinct_values(keyed, "sale_date")
-        if claim_dates:
-            overwrite_partitions(keyed, self.claims_path, ["sale_date", "batch_id"])
-        touched |= set(claim_dates)
+        self.claims.write(keyed, batch_id)
+        touched |= set(distinct_values(keyed, "sale_date"))
         if not touched:
             return
         dates = sorted(touched)
-        claims = read_or_empty(self.spark, self.claims_path, _CLAIM_SCHEMA).where(F.col("sale_date").isin(dates))
+        claims = self.claims.read().where(F.col("sale_date").isin(dates))
         lookup = attendance_lookup(self.attendance.read_dates(dates))
         matched = claims.join(
             lookup,
@@ -97,21 +85,12 @@ class IssueStore:
             claims["line_no"], claims["school_name"], claims["region"], lookup["att_date"],
             claims["meal_type"], claims["total_meal_count"], lookup["attendance"],
         )
-        issues = over_claims(matched).select(*[f.name for f in ISSUE_SCHEMA.fields]).persist()
-        try:
-            overwrite_partitions(issues, self.issues_path, ["att_date"])
-            # A date whose issues all vanished (a folded row gained members) is
-            # replaced by an empty partition.
-            kept = set(distinct_values(issues, "att_date"))
-            for d in dates:
-                part = f"{self.issues_path}/att_date={d.isoformat()}"
-                if d not in kept and path_exists(self.spark, part):
-                    replace_partition(issues.limit(0), self.issues_path, "att_date", d.isoformat())
-        finally:
-            issues.unpersist()
+        # Every touched date gets a new version, also one whose issues all
+        # vanished (a folded attendance row gained members).
+        self.issues.write_keys(over_claims(matched), batch_id, dates)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.issues_path, ISSUE_SCHEMA).select(*ISSUE_COLUMNS)
+        return self.issues.read().select(*ISSUE_COLUMNS)
 
 
 def read_issues(spark: SparkSession, root: str) -> DataFrame:

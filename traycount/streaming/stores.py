@@ -1,42 +1,72 @@
-"""Small helpers for the streaming tables kept under one root folder."""
+"""Append-only tables for the streaming jobs.
+
+A micro-batch never overwrites or deletes files.  It writes its output under
+a fresh attempt folder and then creates a commit marker; readers take one
+committed attempt per batch, so a batch replayed after a stop (which writes a
+second attempt with the same content) is counted once.
+
+* ``BatchTable``: the rows each batch appended.
+* ``KeyedVersions``: tables recomputed per key (a date) by some batches; the
+  current content of a key is the one written by the latest batch that
+  touched it, which may be empty.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (checked on the driver)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (checked on the driver)."""
+    fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
-def replace_partition(df: DataFrame, table_path: str, column: str, value: str) -> None:
-    """Replace one partition of a table, also when the new content is empty."""
-    df.drop(column).write.mode("overwrite").parquet(f"{table_path}/{column}={value}")
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file (a commit marker) at a path no one wrote before."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` with a declared schema, or an empty one before its first write."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def read_marker(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
 
 
 def distinct_values(df: DataFrame, column: str) -> list:
@@ -44,5 +74,81 @@ def distinct_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
 
 
-def with_column_type(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])
+def _key_text(value) -> str:
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
+class BatchTable:
+    """Rows appended batch by batch, each batch counted once."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_cols: Sequence[str] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_cols = list(partition_cols)
+
+    def _commits(self) -> dict[int, str]:
+        chosen: dict[int, str] = {}
+        for name in list_names(self.spark, self.root + "/_commits"):
+            batch, attempt = name.split(".", 1)
+            b = int(batch)
+            if b not in chosen or attempt < chosen[b]:
+                chosen[b] = attempt
+        return chosen
+
+    def write(self, df: DataFrame, batch_id: int, marker: str = "") -> None:
+        attempt = uuid.uuid4().hex
+        w = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_cols:
+            w = w.partitionBy(*self.partition_cols)
+        w.parquet(f"{self.root}/batch_id={batch_id}/attempt={attempt}")
+        write_marker(self.spark, f"{self.root}/_commits/{batch_id}.{attempt}", marker)
+
+    def committed_batches(self) -> dict[int, str]:
+        return self._commits()
+
+    def marker(self, batch_id: int, attempt: str) -> str:
+        return read_marker(self.spark, f"{self.root}/_commits/{batch_id}.{attempt}")
+
+    def batch_path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/batch_id={batch_id}/attempt={attempt}"
+
+    def read(self) -> DataFrame:
+        paths = [self.batch_path(b, a) for b, a in sorted(self._commits().items())]
+        return self._read_paths(paths)
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        return df.select(*[f.name for f in self.schema.fields])
+
+
+class KeyedVersions(BatchTable):
+    """Per-key content recomputed by batches; the latest batch touching a key wins."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key_col: str):
+        super().__init__(spark, root, schema, [key_col])
+        self.key_col = key_col
+
+    def write_keys(self, df: DataFrame, batch_id: int, keys: Iterable) -> None:
+        """Write the full new content of ``keys`` (rows of other keys must not be in ``df``)."""
+        self.write(df, batch_id, json.dumps(sorted(_key_text(k) for k in keys)))
+
+    def read(self) -> DataFrame:
+        latest: dict[str, tuple[int, str]] = {}
+        for b, a in sorted(self._commits().items()):
+            for key in json.loads(self.marker(b, a) or "[]"):
+                latest[key] = (b, a)
+        paths = []
+        for key, (b, a) in sorted(latest.items()):
+            p = f"{self.batch_path(b, a)}/{self.key_col}={key}"
+            if path_exists(self.spark, p):
+                paths.append(p)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def _key_type(self) -> T.DataType:
+        return next(f.dataType for f in self.schema.fields if f.name == self.key_col)
