@@ -327,7 +327,8 @@ def feed_arrival_latency(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS
     Days late is the UTC arrival date minus the parsed school day; rows
     without a usable date count in ``row_count`` only.
     """
-    days = F.datediff(F.to_date("loaded_at"), parse_date("att_date", FEED_DATE_FORMATS))
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))  # UTC day
+    days = F.datediff(arrival_day, parse_date("att_date", FEED_DATE_FORMATS))
     return (
         feed.select("feed", days.alias("days"))
         .groupBy("feed")

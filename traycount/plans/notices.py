@@ -196,7 +196,7 @@ def render_body(rows_html: str = "rows_html") -> F.Column:
 
 def claim_notices(issues: DataFrame, routing: DataFrame, by_school: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One rendered notice per routed school: subject, deadline, body and file name."""
-    resolve_by = F.date_add(F.to_date(F.lit(as_of)), RESOLVE_DAYS)
+    resolve_by = F.date_add(F.lit(as_of.date()), RESOLVE_DAYS)
     base = routing.join(by_school.select("school_name", "start_date", "end_date"), "school_name").join(
         issue_tables(issues), "school_name", "left"
     )
