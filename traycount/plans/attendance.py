@@ -346,6 +346,6 @@ FEED_ARRIVAL_LATENCY_SQL = f"""
 SELECT feed, count(*) AS row_count, count(days) AS dated_rows,
        count(CASE WHEN days > {LATE_AFTER_DAYS} THEN 1 END) AS late_rows,
        CAST(max(days) AS BIGINT) AS max_days_late, avg(days) AS mean_days_late
-FROM (SELECT feed, date_diff('day', {feed_date_sql('att_date')}, CAST(loaded_at AS DATE)) AS days
+FROM (SELECT feed, date_diff('day', {feed_date_sql('att_date')}, CAST(timezone('UTC', loaded_at) AS DATE)) AS days
       FROM attendance_feed)
 GROUP BY feed"""
