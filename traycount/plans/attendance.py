@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from traycount.functions.dates import FEED_DATE_FORMATS, iso_date_text, parse_date
 from traycount.functions.text import is_blank
+from traycount.operators.broadcast import broadcast_if_small
 from traycount.operators.first_match import first_per_key
 
 ATTENDANCE_COLUMNS = ("line_no", "feed", "school_name", "att_date", "membership", "absences", "attendance")
@@ -123,11 +124,11 @@ def prepare_attendance(
 def relabel_schools(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Give aliased schools their target name; ``aliases`` holds ``feed, source, target``.
 
-    The alias list is a handful of rows per feed and is broadcast.  Adds
+    The alias list is a handful of rows per feed; it is broadcast after a size check.  Adds
     ``_aliased`` (true for rows whose name was listed, the target included
     when it lists itself as a source).
     """
-    a = F.broadcast(aliases.select(
+    a = broadcast_if_small(aliases.select(
         F.col("feed").alias("_a_feed"), F.col("source").alias("_a_source"), F.col("target").alias("_a_target")
     ))
     j = rows.join(a, (rows["feed"] == a["_a_feed"]) & (rows["school_name"] == a["_a_source"]), "left")
