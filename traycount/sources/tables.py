@@ -114,3 +114,15 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in ``folder`` (any depth) as rows of table ``name``.
+
+    The declared schema is applied, so new files never change the stream's
+    columns; ``max_files_per_batch`` bounds the size of each micro-batch.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(folder)
