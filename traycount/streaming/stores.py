@@ -130,6 +130,13 @@ class KeyedVersions(BatchTable):
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key_col: str):
         super().__init__(spark, root, schema, [key_col])
         self.key_col = key_col
+        self._keys_of: dict[tuple[int, str], list[str]] = {}
+
+    def _keys(self, batch_id: int, attempt: str) -> list[str]:
+        """Keys a committed batch wrote; commit markers never change, so they are read once."""
+        if (batch_id, attempt) not in self._keys_of:
+            self._keys_of[(batch_id, attempt)] = json.loads(self.marker(batch_id, attempt) or "[]")
+        return self._keys_of[(batch_id, attempt)]
 
     def write_keys(self, df: DataFrame, batch_id: int, keys: Iterable) -> None:
         """Write the full new content of ``keys`` (rows of other keys must not be in ``df``)."""
@@ -138,7 +145,7 @@ class KeyedVersions(BatchTable):
     def read(self) -> DataFrame:
         latest: dict[str, tuple[int, str]] = {}
         for b, a in sorted(self._commits().items()):
-            for key in json.loads(self.marker(b, a) or "[]"):
+            for key in self._keys(b, a):
                 latest[key] = (b, a)
         paths = []
         for key, (b, a) in sorted(latest.items()):
