@@ -98,3 +98,25 @@ def test_routing_expansion_is_bounded_by_name_length(spark):
     n = len("Oak Hill Academy")
     assert counts["Oak Hill Academy"] <= n * (n + 1) // 2 + 1
     assert notices.campus_contacts is not None
+
+
+def test_hot_sale_is_combined_before_the_shuffle(spark):
+    from traycount.sources.tables import SCHEMAS
+
+    # Made-up sale lines: one sale holds almost every line.
+    cv = spark.createDataFrame(
+        [(401, "price_type", "Free", None, "STUDENT", None), (10001, "menu_item", "AC Lunch", None, None, 1),
+         (201, "meal_type", "Lunch", None, None, None)],
+        SCHEMAS["code_values"],
+    )
+    lines = spark.createDataFrame(
+        [(1, i, 201, 10001, 401, 1 + i % 3, 1) for i in range(3000)] + [(2, 1, 201, 10001, 401, 1, 2)],
+        SCHEMAS["person_sale_lines"],
+    ).repartition(8)
+    totals = sales.person_line_id_totals(lines, cv)
+    got = {r.person_sale_id: (r.free_count, r.reduced_count, r.paid_count, r.total_meal_count)
+           for r in totals.collect()}
+    assert got == {1: (1000, 1000, 1000, 3000), 2: (2, 0, 0, 2)}
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    exchange_at = plan.index("Exchange hashpartitioning")
+    assert "partial_sum" in plan[exchange_at:]  # the partial aggregate sits below (after) the exchange line
