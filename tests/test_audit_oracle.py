@@ -24,6 +24,7 @@ CASES = [
     (jobs.notice_routing, notices.NOTICE_ROUTING_SQL),
     (jobs.unroutable_schools, notices.UNROUTABLE_SCHOOLS_SQL),
     (jobs.campus_contact_ambiguity, notices.CAMPUS_CONTACT_AMBIGUITY_SQL),
+    (jobs.weekly_claim_review, notices.WEEKLY_CLAIM_REVIEW_SQL),
 ]
 
 

@@ -295,3 +295,10 @@ hits AS (
 SELECT school_name, count(DISTINCT lower(campus)) AS match_count, min(roster_seq) AS chosen_roster_seq,
        arg_min(campus, roster_seq) AS chosen_campus
 FROM hits GROUP BY school_name HAVING count(DISTINCT lower(campus)) >= 2"""
+
+WEEKLY_CLAIM_REVIEW_SQL = f"""
+WITH {NOTICE_CTES}
+SELECT school_name, issue_count, campus_found OR regional_found AS notified,
+       CASE WHEN campus_found OR regional_found
+            THEN 'email_preview_' || school_name || '_' || strftime(start_date, '%Y-%m-%d') || '.html' END AS file_name
+FROM routed"""
