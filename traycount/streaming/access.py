@@ -88,3 +88,13 @@ def read_latest_users(spark: SparkSession, root: str) -> DataFrame:
 def read_latest_grants(spark: SparkSession, root: str) -> DataFrame:
     store = SnapshotStore(spark, root)
     return store.read("role_grants", store.latest())
+
+
+def _stream_sql() -> str:
+    from traycount.plans.access import SYNC_ACCESS_USERS_SQL
+
+    return SYNC_ACCESS_USERS_SQL
+
+
+# Whatever the batch boundaries, the final users snapshot equals the one-run sync.
+ACCESS_SYNC_STREAM_SQL = _stream_sql()

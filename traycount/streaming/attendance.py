@@ -110,3 +110,13 @@ def start_attendance_ingest(
     w = feed_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
+
+
+def _stream_sql() -> str:
+    from traycount.plans.attendance import PREPARE_ATTENDANCE_SQL
+
+    return PREPARE_ATTENDANCE_SQL
+
+
+# Once every row has been read, the streamed table equals the batch attendance table.
+ATTENDANCE_STREAM_SQL = _stream_sql()

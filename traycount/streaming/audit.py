@@ -118,3 +118,13 @@ def start_claim_audit_stream(
     stream = tag_inputs(attendance_stream, claims_stream)
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _stream_sql() -> str:
+    from traycount.plans.audit import CLAIM_AUDIT_SQL
+
+    return CLAIM_AUDIT_SQL
+
+
+# Once both inputs have been read, the streamed issues equal the batch audit.
+CLAIM_AUDIT_STREAM_SQL = _stream_sql()
