@@ -166,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
         .withColumn("other", F.explode(F.expr("if(pieces = 1, array(0), filter(sequence(0, pieces - 1), x -> x <> own))")))
         .select("node", "component", F.least("own", "other").alias("piece_a"), F.greatest("own", "other").alias("piece_b"))
     )
-    wanted = docs.join(loose.select("node"), F.col("doc_id") == F.col("node")).select("node", "text")
+    # The members grow with the corpus, so they are never broadcast.
+    wanted = docs.join(loose.select("node").hint("merge"), F.col("doc_id") == F.col("node")).select("node", "text")
     sets = wanted.mapInArrow(partial(_sets, n=shingle_words), "node long, shingles binary")
     links = (
         members.join(sets, "node")
