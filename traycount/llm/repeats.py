@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traycount.llm.graph import stored
-from traycount.llm.words import Words, find_words, segment_starts, text_slices
+from traycount.llm.words import Words, find_words, mix, segment_starts, text_slices
 
 #: Words of an anchor. With windows of n words, one of each n - ANCHOR + 1 neighbouring anchors is picked.
 ANCHOR = 8
 #: Bytes of text whose keys a task gathers before sending them.
 GATHER_BYTES = 24 << 20
 
-_SENT = "doc_id long, own binary, bucket int, keys binary, docs binary, places binary"
+#: Either keys for a bucket to compare, or places already found for the documents of a slot.
+_SENT = "slot int, bucket int, keys binary, docs binary, places binary"
 
 
 def _picked_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +70,7 @@ class _Gathered:
         self.bytes += size
 
     def send(self, first_only: bool) -> Iterator[pa.RecordBatch]:
-        """Rows for single documents (places settled here), and rows of keys for each bucket.
+        """Places settled here, by slot of their documents, and keys for each bucket.
 
         ``first_only``: the earliest of equal keys is sent, later ones are settled as
         repeats. Otherwise all of equal keys are settled as found again, and one is sent
@@ -77,7 +78,7 @@ class _Gathered:
         """
         if not self.keys:
             return
-        keys, docs, places = map(np.concatenate, (self.keys, self.docs, self.places))
+        keys, docs, places = np.concatenate(self.keys), np.concatenate(self.docs), np.concatenate(self.places).astype(np.int32)
         self.__init__(self.buckets)
         order = np.lexsort((places, docs, keys))
         keys, docs, places = keys[order], docs[order], places[order]
@@ -86,32 +87,30 @@ class _Gathered:
         settled = np.repeat(sizes > 1, sizes)
         if first_only:
             settled[starts] = False
-        yield from _by_document(docs[settled], places[settled])
-        keys, docs, places = keys[starts], docs[starts], places[starts].copy()
+        yield from _packed("slot", _slots(docs[settled], self.buckets), self.buckets, docs=docs[settled], places=places[settled])
+        keys, docs, places = keys[starts], docs[starts], places[starts]
         if not first_only:
             places[sizes > 1] = -1
         bucket = (keys >> np.uint64(32)).astype(np.int64) * self.buckets >> 32  # sorted as the keys are
-        edges = np.searchsorted(bucket, np.arange(self.buckets + 1))
-        full = [k for k in range(self.buckets) if edges[k] < edges[k + 1]]
-        for part in (full[k : k + 64] for k in range(0, len(full), 64)):
-            pack = lambda values: [values[edges[k] : edges[k + 1]].tobytes() for k in part]
-            yield pa.record_batch(
-                [pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.binary()), pa.array(part, pa.int32()), pa.array(pack(keys), pa.binary()), pa.array(pack(docs), pa.binary()), pa.array(pack(places.astype(np.int32)), pa.binary())],
-                names=["doc_id", "own", "bucket", "keys", "docs", "places"],
-            )
+        yield from _packed("bucket", bucket, self.buckets, keys=keys, docs=docs, places=places)
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order].astype(np.int32)
-    starts = segment_starts(docs)
-    if len(starts):
-        n = len(starts)
-        own = [x.tobytes() for x in np.split(places, starts[1:])]
-        yield pa.record_batch(
-            [pa.array(docs[starts]), pa.array(own, pa.binary()), pa.nulls(n, pa.int32()), *[pa.nulls(n, pa.binary())] * 3],
-            names=["doc_id", "own", "bucket", "keys", "docs", "places"],
-        )
+def _slots(docs: np.ndarray, slots: int) -> np.ndarray:
+    return (mix(docs.astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
+
+
+def _packed(name: str, numbers: np.ndarray, limit: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each of ``numbers`` (column ``name``) with its values as bytes."""
+    if (np.diff(numbers) < 0).any():
+        order = np.argsort(numbers, kind="stable")
+        numbers, columns = numbers[order], {k: x[order] for k, x in columns.items()}
+    edges = np.searchsorted(numbers, np.arange(limit + 1))
+    full = np.flatnonzero(np.diff(edges))
+    for part in (full[k : k + 64] for k in range(0, len(full), 64)):
+        row = {"slot": pa.nulls(len(part), pa.int32()), "bucket": pa.nulls(len(part), pa.int32()), "keys": pa.nulls(len(part), pa.binary())}
+        row[name] = pa.array(part, pa.int32())
+        row |= {k: pa.array([x[edges[n] : edges[n + 1]].tobytes() for n in part], pa.binary()) for k, x in columns.items()}
+        yield pa.record_batch(row)
 
 
 def _send_anchors(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -134,7 +133,7 @@ def _send_windows(batches: Iterable[pa.RecordBatch], window: int, buckets: int)
         begin = np.searchsorted(words.text, np.arange(len(batch)))
         wanted = np.zeros(len(words.hash) + 1, np.int64)
         for k, seeds in enumerate(batch.column("seeds").to_pylist()):
-            at = np.unique(np.concatenate([np.frombuffer(x, np.int32) for x in seeds])) + begin[k]
+            at = np.frombuffer(seeds, np.int32) + begin[k]
             np.add.at(wanted, np.maximum(at - (window - ANCHOR), begin[k]), 1)
             np.add.at(wanted, at + 1, -1)
         first, key = words.runs(window)
@@ -147,10 +146,13 @@ def _send_windows(batches: Iterable[pa.RecordBatch], window: int, buckets: int)
     yield from gathered.send(first_only=True)
 
 
-def _answer(group: pd.DataFrame, first_only: bool) -> pd.DataFrame:
+def _joined(group: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in group[column]])
+
+
+def _answer(group: pd.DataFrame, first_only: bool, slots: int) -> pd.DataFrame:
     """Places whose key was sent by another task too (and earlier in the corpus, if ``first_only``)."""
-    join = lambda column, kind: np.concatenate([np.frombuffer(x, kind) for x in group[column]])
-    keys, docs, places = join("keys", np.uint64), join("docs", np.int64), join("places", np.int32)
+    keys, docs, places = _joined(group, "keys", np.uint64), _joined(group, "docs", np.int64), _joined(group, "places", np.int32)
     order = np.lexsort((places, docs, keys))
     keys, docs, places = keys[order], docs[order], places[order]
     starts = segment_starts(keys)
@@ -159,14 +161,23 @@ def _answer(group: pd.DataFrame, first_only: bool) -> pd.DataFrame:
     if first_only:
         again[starts] = False
     again &= places >= 0
-    rows = [x.to_pandas()[["doc_id", "own"]] for x in _by_document(docs[again], places[again])]
-    return rows[0] if rows else pd.DataFrame({"doc_id": np.empty(0, np.int64), "own": np.empty(0, object)})
+    rows = [x.to_pandas() for x in _packed("slot", _slots(docs[again], slots), slots, docs=docs[again], places=places[again])]
+    return pd.concat(rows)[["slot", "docs", "places"]] if rows else pd.DataFrame({"slot": [], "docs": [], "places": []})
+
+
+def _of_documents(group: pd.DataFrame) -> pd.DataFrame:
+    docs, places = _joined(group, "docs", np.int64), _joined(group, "places", np.int32)
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    starts = segment_starts(docs)
+    return pd.DataFrame({"doc_id": docs[starts], "found": [x.tobytes() for x in np.split(places, starts[1:])]})
 
 
-def _places_found(sent: DataFrame, first_only: bool) -> DataFrame:
-    """doc_id and the arrays of places (``found``) that tasks settled themselves or heard of."""
-    heard = sent.where("bucket is not null").groupBy("bucket").applyInPandas(lambda group: _answer(group, first_only), "doc_id long, own binary")
-    return sent.where("bucket is null").select("doc_id", "own").union(heard).groupBy("doc_id").agg(F.collect_list("own").alias("found"))
+def _places_found(sent: DataFrame, first_only: bool, slots: int) -> DataFrame:
+    """doc_id and its sorted places (``found``, 32-bit integers) that tasks settled or heard of."""
+    heard = sent.where("bucket is not null").groupBy("bucket").applyInPandas(lambda group: _answer(group, first_only, slots), "slot int, docs binary, places binary")
+    settled = sent.where("slot is not null").select("slot", "docs", "places")
+    return settled.union(heard).groupBy("slot").applyInPandas(_of_documents, "doc_id long, found binary")
 
 
 def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -178,7 +189,7 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         for k, found in enumerate(batch.column("found").to_pylist()):
             own = raw[offsets[k] : offsets[k + 1]].split()
             if found:
-                at = np.unique(np.concatenate([np.frombuffer(x, np.int32) for x in found]))
+                at = np.frombuffer(found, np.int32)
                 breaks = np.flatnonzero(np.diff(at) > window)
                 starts, ends = at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)] + window
                 spans.append([{"start": int(a), "end": int(b)} for a, b in zip(starts, ends)])
@@ -207,10 +218,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, buckets: int | None = None
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     anchors = stored(docs.mapInArrow(partial(_send_anchors, window=window, buckets=buckets), _SENT), "repeat-anchors")
-    seeds = _places_found(anchors, first_only=False).withColumnRenamed("found", "seeds")
-    windows = stored(docs.join(seeds, "doc_id").mapInArrow(partial(_send_windows, window=window, buckets=buckets), _SENT), "repeat-windows")
-    repeats = _places_found(windows, first_only=True)
-    return docs.join(repeats, "doc_id", "left").mapInArrow(
+    seeds = _places_found(anchors, first_only=False, slots=buckets).withColumnRenamed("found", "seeds")
+    windows = stored(docs.join(seeds.hint("merge"), "doc_id").mapInArrow(partial(_send_windows, window=window, buckets=buckets), _SENT), "repeat-windows")
+    repeats = _places_found(windows, first_only=True, slots=buckets)
+    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(
         partial(_cut, window=window), "doc_id long, n_words long, repeats array<struct<start: long, end: long>>, text string"
     )
 
