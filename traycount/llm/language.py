@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from traycount.llm.words import mix, multipliers, text_slices
 
@@ -144,7 +145,7 @@ def _look_up(table: tuple[np.ndarray, np.ndarray] | None, keys: np.ndarray) -> n
     return np.where(table[0][at] == keys, at, -1)
 
 
-def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, keep: list[str]) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], object)
     for batch, data, offsets in text_slices(batches):
         letters, n = _letters(data, offsets), len(batch)
@@ -177,13 +178,18 @@ def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterato
         else:
             best, sure = np.zeros(n, int), np.zeros(n)
         best = np.where(lettered, best, len(model.languages))
-        yield pa.record_batch([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(np.where(lettered, sure, 0.0))], names=["doc_id", "lang_pred", "score"])
+        found = [pa.array(names[best], pa.string()), pa.array(np.where(lettered, sure, 0.0))]
+        yield pa.record_batch([*map(batch.column, keep), *found], names=[*keep, "lang_pred", "score"])
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of each row of ``docs`` (doc_id, text).
+def predict_languages(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
+    """Add lang_pred and score (0 to 1) to each row of ``docs``, which needs a column text.
 
-    A null text, or one without a letter, is ``und`` with score 0. With a model of
-    no languages every text is.
+    The text itself is left out unless ``keep_text``; columns named like the results are
+    replaced. A null text, or one without a letter, is ``und`` with score 0. With a
+    model of no languages every text is.
     """
-    return docs.select("doc_id", "text").mapInArrow(partial(_predict, model=model), "doc_id long, lang_pred string, score double")
+    docs = docs.drop("lang_pred", "score")
+    keep = [c for c in docs.columns if keep_text or c != "text"]
+    schema = StructType([docs.schema[c] for c in keep] + [StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.mapInArrow(partial(_predict, model=model, keep=keep), schema)

@@ -34,6 +34,9 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
+#: Words so frequent in any English text that they say nothing about licences.
+EVERYDAY = set("a all and any are as at be by can for from in is it not of on or that the this to was with you".split())
+
 
 def _pairs(text: str) -> list[str]:
     words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
@@ -53,7 +56,7 @@ def telling_words(templates: list[tuple[str, str]], threshold: float) -> list[st
         while sum(bool(chosen & set(p)) for p in pairs) < needed:
             open_pairs = [p for p in pairs if not chosen & set(p)]
             counts = Counter(w for p in open_pairs for w in set(p))
-            chosen.add(max(counts, key=lambda w: (len(w) > 3, counts[w], len(w), w)))
+            chosen.add(max(counts, key=lambda w: (w not in EVERYDAY, counts[w], len(w), w)))
     return sorted(chosen)
 
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traycount.llm.chat import format_chats, masked_text, read_turns, text_part
+from traycount.llm.exact_duplicates import build_snapshot, exact_duplicates
+from traycount.llm.katz import score_documents
+from traycount.llm.language import fit_languages, predict_languages
+from traycount.llm.licences import scan_licences
+from traycount.llm.mixing import mix_sources
 from traycount.llm.near_duplicates import near_duplicate_groups
+from traycount.llm.packing import pack_documents
 from traycount.llm.quality import judge_quality
 from traycount.llm.repeats import remove_repeats
 
@@ -15,6 +24,77 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def id_fold(folds: int) -> Column:
+    """A document's fold, from 0 to ``folds`` - 1, by its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def vocabulary(folder: str | None = None) -> str:
+    """The word tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def older_and_newer(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split documents at the middle of their ids, which grow with arrival; a null id is new."""
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    middle = ((low or 0) + (high or 0)) // 2
+    older = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    return docs.where(older), docs.where(~older)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document; a third of the ids is held out from learning."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.coalesce(id_fold(3) == 1, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    return predict_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words taken from each document when sources are mixed at weights 1, 2, 3 in turn."""
+    mixed = mix_sources(read_documents(spark, tables_dir).select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of equal texts of each document: the newer half as a batch against the older half."""
+    older, newer = older_and_newer(read_documents(spark, tables_dir))
+    return exact_duplicates(build_snapshot(older), newer)
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences stated in each document."""
+    return scan_licences(read_documents(spark, tables_dir))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of each piece of each document in training sequences of 2,048 tokens."""
+    packed = pack_documents(read_documents(spark, tables_dir), vocabulary(), length=2048, end_id=1)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def chat_digests(messages: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and digest what reading them back gives."""
+    chats = format_chats(messages.withColumn("parts", text_part(F.col("text"))))
+    read = chats.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), masked_text(F.col("formatted"), F.col("loss")).alias("learnt"))
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(spoken, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document by a model that a tenth of the ids is held out from."""
+    held_out = F.coalesce(id_fold(10) == 0, F.lit(False))
+    scored = score_documents(read_documents(spark, tables_dir), train=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words each document loses because a 20-word passage begins earlier, with a digest of what is kept."""
     cut = remove_repeats(read_documents(spark, tables_dir), window=20)
