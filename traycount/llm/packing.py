@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 #: Documents of a group, on average.
 GROUP = 1000
 #: Words whose ids a worker keeps; beyond that it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 

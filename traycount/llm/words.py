@@ -2,7 +2,7 @@
 
 A word is a maximal run of characters other than space and U+0009 to U+000D.
 All of these are single bytes in UTF-8 and never part of a longer character, so
-words are found on the bytes of an Arrow text column, a few megabytes at a time.
+words are found on the bytes of an Arrow text column, a megabyte at a time.
 Each word gets a 64-bit hash; a run of words gets the hash of its words' hashes.
 """
 
@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Rows and bytes of text handled at once. A longer text is handled alone.
-SLICE_ROWS, SLICE_BYTES = 4096, 4 << 20
+#: Rows and bytes of text handled at once; arrays take some 100 bytes for each byte of text. A longer text is handled alone.
+SLICE_ROWS, SLICE_BYTES = 4096, 1 << 20
 _BLOCK = 1 << 16
 
 
@@ -76,7 +76,7 @@ class Words:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches so that each holds few megabytes of ``column``; add its bytes and offsets.
+    """Cut record batches so that each holds about a megabyte of ``column``; add its bytes and offsets.
 
     A null text counts as an empty one.
     """
