@@ -117,7 +117,7 @@ def test_csv_round_trip_keeps_spaces(spark, tmp_path):
 def test_normalized_feeds_written_per_feed(spark, sf01, tmp_path):
     out = str(tmp_path / "norm")
     rows = jobs.normalize_feed_dates(spark, sf01, out_dir=out)
-    feeds = sorted(p.split("=", 1)[1] for p in os.listdir(out + "/tsv") if p.startswith("feed="))
+    feeds = sorted(p.split("=", 1)[1] for p in os.listdir(out + "/tsv") if p.startswith("source="))
     assert feeds == sorted(r[0] for r in rows.select("feed").distinct().collect())
     back = spark.read.option("header", True).option("sep", "\t").csv(out + "/tsv")
     assert back.count() == rows.count()

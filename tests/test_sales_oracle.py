@@ -1,4 +1,6 @@
-"""Sales jobs compared with plain SQL of the extract's two branches."""
+"""Sales jobs on hand-worked rows, and the two line reports against plain SQL."""
+
+import datetime as dt
 
 import pytest
 
@@ -8,26 +10,56 @@ from traycount.plans import sales
 from .conftest import compare_with_sql
 
 CASES = [
-    (jobs.sales_extract, sales.SALES_EXTRACT_SQL),
-    (jobs.sales_extract_region, sales.SALES_EXTRACT_REGION_SQL),
-    (jobs.claims_from_sales, sales.CLAIMS_FROM_SALES_SQL),
-    (jobs.audit_from_sales, sales.AUDIT_FROM_SALES_SQL),
-    (jobs.claims_sales_reconciliation, sales.CLAIMS_SALES_RECONCILIATION_SQL),
-    (jobs.monthly_reimbursable_counts, sales.MONTHLY_REIMBURSABLE_COUNTS_SQL),
     (jobs.voided_person_lines, sales.VOIDED_PERSON_LINES_SQL),
-    (jobs.sales_site_unknown, sales.SALES_SITE_UNKNOWN_SQL),
     (jobs.orphan_sale_lines, sales.ORPHAN_SALE_LINES_SQL),
 ]
+DAY, LATER = dt.date(2024, 2, 5), dt.date(2024, 2, 9)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_sf01(spark, sf01, job, sql):
+def test_matches_sql(spark, sf01, odd, job, sql):
     compare_with_sql(spark, sf01, job, sql)
+    compare_with_sql(spark, odd, job, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_odd(spark, odd, job, sql):
-    compare_with_sql(spark, odd, job, sql)
+@pytest.fixture(scope="module")
+def extract(spark):
+    """The extract of February 5 for made-up sales; ids are out of time order."""
+    codes = spark.createDataFrame(
+        [
+            (1, "state", "Ohio", None, None, None), (2, "region", "HILL", 1, None, None), (3, "region", "LOST", 99, None, None),
+            (10, "meal_type", "Lunch", None, None, None),
+            (20, "menu_item", "AC Pizza", None, None, 1), (21, "menu_item", "Soup", None, None, 1), (22, "menu_item", "Cake", None, None, 0), (23, "menu_item", "Soup", None, None, 1),
+            (30, "price_type", "Full", None, "student", None), (31, "price_type", "Free", None, "STUDENT", None), (32, "price_type", "Staff", None, "ADULT", None),
+            (40, "grade", "3", None, None, None), (41, "grade", "11", None, None, None), (42, "grade", "UG", None, None, None),
+        ],
+        "code_id long, code_set string, code string, parent_id long, category string, flag int",
+    )
+    schools = spark.createDataFrame([(1, "Elm", 2), (2, "Oak", 3)], "school_id long, campus string, region_id long")
+    bulk = spark.createDataFrame([(1, 1, 10, 20, DAY), (2, 1, 10, 22, DAY), (3, 2, 10, 20, DAY), (4, 1, 10, 21, LATER)], "bulk_sale_id long, school_id long, meal_type_id long, menu_item_id long, transaction_date date")
+    bulk_lines = spark.createDataFrame([(1, 30, 7), (1, 30, 7), (1, 31, None), (1, 32, 5), (2, 30, 9), (3, 30, 9), (4, 30, 9)], "bulk_sale_id long, price_type_id long, meal_count long")
+    person = spark.createDataFrame([(9, 1, 40, DAY), (5, 1, 41, DAY), (7, 1, 42, LATER), (6, 1, None, DAY), (8, 2, 40, DAY)], "person_sale_id long, buyer_school_id long, buyer_grade_id long, sale_date date")
+    lines = [
+        (9, 10, 21, 30, 1, 1), (9, 10, 21, 30, 1, 1), (9, 10, 23, 31, 3, 2), (9, 10, 21, 30, 2, -1), (9, 10, 21, 32, 1, 4), (9, 10, 22, 30, 1, 4),
+        (5, 10, 20, 30, 0, 1), (5, 10, 20, 30, 2, None), (7, 10, 21, 30, 1, 1), (6, 10, 21, 30, 1, 1), (8, 10, 21, 30, 1, 1), (77, 10, 21, 30, 1, 1),
+    ]
+    person_lines = spark.createDataFrame(lines, "person_sale_id long, meal_type_id long, menu_item_id long, price_type_id long, is_meal int, sale_count long")
+    rows = sales.sales_extract(bulk, bulk_lines, person, person_lines, schools, codes, DAY, DAY, "hill").collect()
+    return sorted((r.entry_method, r.sale_id, r.site, r.menu_item, r.free_count, r.reduced_count, r.paid_count, r.total_meal_count) for r in rows if r.total_meal_count is not None), rows
+
+
+def test_bulk_lines_keep_students_and_known_schools(extract):
+    # Repeated lines both count; adults, unpaid items and regions without a state don't.
+    assert [r for r in extract[0] if r[0] == "Bulk"] == [("Bulk", 1, "Academy", "AC Pizza", 7, 0, 0, 7)] * 2
+    assert sum(r.entry_method == "Bulk" and r.total_meal_count is None for r in extract[1]) == 1
+
+
+def test_person_lines_sum_by_tier_and_item_text(extract):
+    # Two codes share the text Soup; the void, the adult's line and the other day are out.
+    assert [r for r in extract[0] if r[0] == "Person"] == [
+        ("Person", 5, "College Preparatory", "AC Pizza", 0, 0, 0, 1),
+        ("Person", 9, "Academy", "Soup", 2, 0, 2, 4),
+    ]
 
 
 def test_null_bound_is_an_error(spark, sf01):

@@ -33,4 +33,4 @@ def number_text(col: Column | str) -> Column:
     """Print a number; whole values lose their ``.0`` (``301.0`` prints ``301``)."""
     c = _c(col).cast("double")
     whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e18))
-    return F.when(whole, c.cast("long").cast("string")).otherwise(c.cast("string"))
+    return F.when(whole, c.cast("long").cast("string")).otherwise(F.regexp_replace(F.format_string("%.6f", c), "0+$", ""))

@@ -274,6 +274,15 @@ def sync_access_with_exceptions(
     return grants
 
 
+def user_access_lookup(spark: SparkSession, tables_dir: str, email: str | None = None) -> DataFrame:
+    """What one person may do: accounts, grants and exceptions; by default of the first exception's address."""
+    t = Tables(spark, tables_dir)
+    if email is None:
+        first = t.role_exceptions.orderBy("exception_id").select("email").first()
+        email = first[0] if first else ""
+    return access.user_access(email, t.app_users, t.role_grants, t.role_exceptions, t.code_values)
+
+
 def user_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return access.user_roles(t.app_users, t.role_grants, t.code_values)

@@ -3,8 +3,8 @@
 Notice routing looks for the contact whose campus is a substring of the school
 name.  Instead of a nested-loop join (every school against every contact),
 each distinct name is expanded into its distinct substrings and joined to the
-fragments on equality.  The expansion is bounded by the name length
-(about L*L/2 short strings per name), not by the number of fragments, and the
+fragments on equality.  Only substrings as long as some fragment are made, so the
+expansion grows with the name's length, not with its square, and the
 fragment side is first reduced to one row per distinct fragment so a fragment
 shared by many contacts cannot multiply the join.
 """
@@ -15,18 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def name_substrings(names: DataFrame, name_col: str, key_col: str = "fragment") -> DataFrame:
-    """Distinct (name, lower-cased substring) pairs, including the empty substring."""
+def name_substrings(names: DataFrame, name_col: str, lengths: list[int], key_col: str = "fragment") -> DataFrame:
+    """Distinct pairs of a name and a lower-cased substring of one of the given lengths."""
     lname = F.lower(F.col(name_col))
     n = F.length(lname)
     subs = F.array_distinct(
         F.flatten(
             F.transform(
-                F.sequence(F.lit(1), n + 1),
-                lambda start: F.transform(
-                    F.sequence(F.lit(0), n - start + 1),
-                    lambda width: F.substring(lname, start, width),
-                ),
+                F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda width: width <= n),
+                lambda width: F.transform(F.sequence(F.lit(1), n - width + 1), lambda start: F.substring(lname, start, width)),
             )
         )
     )
@@ -44,5 +41,7 @@ def match_fragments(names: DataFrame, name_col: str, fragments: DataFrame, fragm
     ``fragments`` should already hold one row per lower-cased fragment in
     ``fragment_col``; all its other columns are carried along.
     """
-    subs = name_substrings(names, name_col, "_fragment")
+    # As many rows as there are different lengths, at most the longest fragment's.
+    lengths = [r[0] for r in fragments.select(F.length(fragment_col)).where(F.col(fragment_col).isNotNull()).distinct().collect()]
+    subs = name_substrings(names, name_col, lengths, "_fragment")
     return subs.join(fragments, subs["_fragment"] == fragments[fragment_col], "inner").drop("_fragment")

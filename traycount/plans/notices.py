@@ -168,7 +168,7 @@ def _esc(c: str):
 def render_body(rows_html: str = "rows_html") -> F.Column:
     """The notice as an HTML document built from the routed school's columns."""
     cc_line = F.when(
-        F.col("cc_name").isNotNull(),
+        F.trim(F.col("cc_name")) != "",
         F.concat(F.lit("<p>Copy: "), _esc("cc_name"), F.lit("</p>\n")),
     ).otherwise(F.lit(""))
     return F.concat(

@@ -45,6 +45,8 @@ def read_text_table(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     lookup = {k.lower(): v for k, v in (columns or {}).items()}

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from traycount.plans.access import GRANT_COLUMNS, USER_COLUMNS, roster_requests, sync_access
 from traycount.sources.tables import SCHEMAS
-from traycount.streaming.stores import BatchTable
+from traycount.streaming.stores import BatchTable, bind_stream
 
 
 class SnapshotStore:
@@ -68,6 +68,7 @@ def start_access_sync_stream(
     store = SnapshotStore(spark, root)
     if not store.has(0):
         store.write(users, grants, 0)
+    bind_stream(roster_stream.sparkSession, root, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Micro-batch ids are consecutive and survive restarts, so batch N

@@ -25,7 +25,7 @@ from traycount.plans.attendance import (
     parsed_feed_rows,
     tag_members,
 )
-from traycount.streaming.stores import BatchTable, KeyedVersions, distinct_values
+from traycount.streaming.stores import BatchTable, KeyedVersions, bind_stream, distinct_values
 
 ATTENDANCE_SCHEMA = T.StructType(
     [
@@ -99,6 +99,7 @@ def start_attendance_ingest(
     after the last committed batch.
     """
     store = AttendanceStore(feed_stream.sparkSession, root)
+    bind_stream(feed_stream.sparkSession, root, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -19,7 +19,7 @@ from traycount.plans.audit import ISSUE_COLUMNS, keyed_claims, over_claims
 from traycount.plans.attendance import attendance_lookup
 from traycount.sources.tables import SCHEMAS
 from traycount.streaming.attendance import AttendanceStore
-from traycount.streaming.stores import BatchTable, KeyedVersions, distinct_values
+from traycount.streaming.stores import BatchTable, KeyedVersions, bind_stream, distinct_values
 
 ISSUE_SCHEMA = T.StructType(
     [
@@ -107,6 +107,7 @@ def start_claim_audit_stream(
 ) -> StreamingQuery:
     """Keep the issues table under ``root`` equal to the audit of everything read so far."""
     store = IssueStore(attendance_stream.sparkSession, root)
+    bind_stream(attendance_stream.sparkSession, root, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -69,6 +69,20 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def bind_stream(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Tie the tables under ``root`` to one stream, and refuse any other.
+
+    Batches are numbered by the checkpoint. A new checkpoint would start again at
+    batch 0, and its rows would be taken for repeats of batches already stored.
+    """
+    marker = f"{root.rstrip('/')}/_stream"
+    if path_exists(spark, marker):
+        if (known := read_marker(spark, marker)) != checkpoint.rstrip("/"):
+            raise ValueError(f"{root} belongs to the stream with checkpoint {known}; go on with that, or choose a new folder")
+    else:
+        write_marker(spark, marker, checkpoint.rstrip("/"))
+
+
 def distinct_values(df: DataFrame, column: str) -> list:
     """Distinct non-null values of a low-cardinality column (dates touched by one batch)."""
     return [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
@@ -156,6 +170,3 @@ class KeyedVersions(BatchTable):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
         return df.select(*[f.name for f in self.schema.fields])
-
-    def _key_type(self) -> T.DataType:
-        return next(f.dataType for f in self.schema.fields if f.name == self.key_col)
