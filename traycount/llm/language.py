@@ -131,9 +131,8 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 400, max_langua
         keys, row = np.unique(rows["key"].to_numpy().astype(np.uint64), return_inverse=True)
         share = np.zeros((len(keys), len(languages)))
         share[row, np.searchsorted(languages, rows["lang"])] = rows["n"] / rows["total"]
-        # An entry that a language lacks counts as half an occurrence in it.
-        total = rows.groupby("lang")["total"].first().reindex(languages, fill_value=1).to_numpy()
-        tables[int(order)] = keys, np.log(np.maximum(share, 0.5 / total)).astype(np.float32)
+        # An entry that a language lacks is rarer than any that another one has, however much text each has.
+        tables[int(order)] = keys, np.log(np.maximum(share, 0.5 / rows["total"].max())).astype(np.float32)
     return LanguageModel(languages, tables)
 
 

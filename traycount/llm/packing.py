@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 #: Documents of a group, on average.
 GROUP = 1000
-#: Words whose ids a worker keeps; beyond that it starts anew.
-KEPT_WORDS = 300_000
+#: New words whose ids a worker keeps before it forgets those that it hasn't met since the last time.
+KEPT_WORDS = 250_000
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -48,9 +48,10 @@ class FreeRoom:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+def _tokenizer(path: str) -> tuple[Tokenizer, list[dict[bytes, bytes]]]:
+    """The tokenizer, with ids of recent and of older words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path), [{}, {}]
 
 
 def word_ids(texts: list[str], path: str) -> list[bytes]:
@@ -59,16 +60,16 @@ def word_ids(texts: list[str], path: str) -> list[bytes]:
     Such a tokenizer never joins characters across white space, so each distinct
     word is encoded once and looked up after that.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, generations = _tokenizer(path)
+    if len(generations[0]) > KEPT_WORDS:
+        generations[:] = {}, generations[0]
+    known, older = generations
     split = [x.encode().split() for x in texts]
-    new = list({w for words in split for w in words if w not in known})
-    if len(known) + len(new) > KEPT_WORDS:
-        known.clear()
-        new = list({w for words in split for w in words})
-    for k in range(0, len(new), 50_000):
-        part = new[k : k + 50_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
+    new = set().union(*split).difference(known)
+    known.update((w, older[w]) for w in new.intersection(older))
+    new = list(new.difference(older))
+    for word, found in zip(new, tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)):
+        known[word] = np.array(found.ids, np.uint32).tobytes()
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

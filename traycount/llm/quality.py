@@ -174,7 +174,7 @@ def _judge(batches: Iterable[pa.RecordBatch], references: dict[str, dict], max_c
         )
 
 
-def judge_quality(docs: DataFrame, max_class: float = 0.25, max_word: float = 0.45, min_chars: int = 200, min_words: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, max_class: float = 0.3, max_word: float = 0.45, min_chars: int = 200, min_words: int = 100) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang): one row each with its counts and verdict.
 
     A document fails the counting rules with fewer than 10 words, or with over 20%
