@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 GROUP = 1000
 #: New words whose ids a worker keeps before it forgets those that it hasn't met since the last time.
 KEPT_WORDS = 250_000
+#: A character with an id of its own.
+MARK = b"|"
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -54,6 +56,10 @@ def _tokenizer(path: str) -> tuple[Tokenizer, list[dict[bytes, bytes]]]:
     return Tokenizer.from_file(path), [{}, {}]
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
 def word_ids(texts: list[str], path: str) -> list[bytes]:
     """Token ids of each text as 32-bit integers, for a tokenizer that drops white space.
 
@@ -66,10 +72,18 @@ def word_ids(texts: list[str], path: str) -> list[bytes]:
     known, older = generations
     split = [x.encode().split() for x in texts]
     new = set().union(*split).difference(known)
-    known.update((w, older[w]) for w in new.intersection(older))
-    new = list(new.difference(older))
-    for word, found in zip(new, tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)):
-        known[word] = np.array(found.ids, np.uint32).tobytes()
+    known.update([(w, older[w]) for w in new if w in older])
+    new = [w for w in new if w not in known]
+    # Many words are encoded as one text, with a mark between them that none of them holds.
+    known.update((w, _ids(tokenizer, w.decode()).tobytes()) for w in new if MARK in w)
+    new = [w for w in new if MARK not in w]
+    mark = _ids(tokenizer, MARK.decode())[0]
+    for k in range(0, len(new), 1000):
+        part = new[k : k + 1000]
+        found = _ids(tokenizer, b" ".join(x for w in part for x in (w, MARK)).decode())
+        ends = np.flatnonzero(found == mark) * 4
+        raw = found.tobytes()
+        known.update(zip(part, map(raw.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
