@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traycount.llm.graph import stored
-from traycount.llm.words import find_words, mix, multipliers, text_slices
+from traycount.llm.words import find_words, mix, multipliers, pack_integers, text_slices, unpack_integers
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 16 << 20
@@ -37,15 +37,6 @@ _TOLD = "ngram int, bucket int, block long, totals binary, owned binary, summary
 _PARTS = "ref long, doc_id long, n_tokens long, n_known long, base_score double, score double, context long, seen double, lower double"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of integers, all first bytes before all second ones, which compresses small numbers well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
-
-
 def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, number, held, size = TaskContext.get().partitionId(), 0, [], 0  # a block is numbered by partition and place
 
@@ -56,7 +47,7 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.empty(len(words), np.uint32)
         rank[order] = np.arange(len(words), dtype=np.uint32)
         docs = pa.concat_arrays([x[3] for x in held])
-        row = [_pack(sizes.astype(np.uint32)), train.tobytes(), words[order].tobytes(), _pack(rank[at])]
+        row = [pack_integers(sizes.astype(np.uint32)), train.tobytes(), words[order].tobytes(), pack_integers(rank[at])]
         return pa.record_batch(
             [pa.array([(part << 16) + number]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs), *[pa.array([x], pa.binary()) for x in row]],
             names=["block", "docs", "sizes", "train", "words", "tokens"],
@@ -81,9 +72,9 @@ class _Block:
 
     def __init__(self, row: dict[str, pa.Scalar]):
         self.number = row["block"].as_py()
-        self.sizes = _unpack(row["sizes"], np.uint32).astype(np.int64)
+        self.sizes = unpack_integers(row["sizes"], np.uint32).astype(np.int64)
         self.starts = np.concatenate(([0], np.cumsum(self.sizes)[:-1]))
-        words, tokens = np.frombuffer(row["words"].as_buffer(), np.uint64), _unpack(row["tokens"], np.uint32)
+        words, tokens = np.frombuffer(row["words"].as_buffer(), np.uint64), unpack_integers(row["tokens"], np.uint32)
         order = np.argsort(words)
         rank = np.empty(len(words), np.int64)
         rank[order] = np.arange(len(words))
@@ -112,16 +103,16 @@ def _ask(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
                     own = slice(edges[b], edges[b + 1])
                     # Steps between sorted keys are smaller than the keys.
                     steps = np.diff(keys[own], prepend=np.uint64(0))
-                    yield pa.record_batch([pa.array([ngram], pa.int32()), pa.array([b], pa.int32()), pa.array([block.number]), pa.array([_pack(steps)]), pa.array([_pack(counts[own])])], names=["ngram", "bucket", "block", "keys", "counts"])
+                    yield pa.record_batch([pa.array([ngram], pa.int32()), pa.array([b], pa.int32()), pa.array([block.number]), pa.array([pack_integers(steps)]), pa.array([pack_integers(counts[own])])], names=["ngram", "bucket", "block", "keys", "counts"])
 
 
 def _tell(asked: pa.Table) -> pa.Table:
     """Totals of one bucket of the count table for every block that asked, and how many n-grams have which count."""
     asked = asked.sort_by("block").combine_chunks()
-    keys = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in asked["keys"]]
+    keys = [np.cumsum(unpack_integers(x, np.uint64), dtype=np.uint64) for x in asked["keys"]]
     cuts = np.cumsum([len(x) for x in keys])[:-1]
     found, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(at, weights=np.concatenate([_unpack(x, np.uint32) for x in asked["counts"]]), minlength=len(found)).astype(np.int64)
+    totals = np.bincount(at, weights=np.concatenate([unpack_integers(x, np.uint32) for x in asked["counts"]]), minlength=len(found)).astype(np.int64)
     owned = np.zeros(len(at), np.uint8)
     owned[first] = 1  # by one of the blocks that hold it
     summary = [int((totals > 0).sum()), int(totals.sum()), *(int((totals == r).sum()) for r in range(1, DISCOUNTED + 2))]
@@ -130,7 +121,7 @@ def _tell(asked: pa.Table) -> pa.Table:
             "ngram": asked["ngram"],
             "bucket": asked["bucket"],
             "block": asked["block"],
-            "totals": pa.array([_pack(x) for x in np.split(totals[at], cuts)], pa.binary()),
+            "totals": pa.array([pack_integers(x) for x in np.split(totals[at], cuts)], pa.binary()),
             "owned": pa.array([np.packbits(x).tobytes() for x in np.split(owned, cuts)], pa.binary()),
             "summary": pa.array([summary] + [None] * (len(keys) - 1), pa.list_(pa.int64())),
         }
@@ -166,7 +157,7 @@ def _evaluate(block_rows: pa.Table, told: pa.Table, summaries: dict[int, list[in
     totals: dict[int, list[np.ndarray]] = {1: [], 2: []}
     owned = []
     for ngram, data, own in zip(told["ngram"].to_pylist(), told["totals"], told["owned"]):
-        totals[ngram].append(_unpack(data, np.int64))
+        totals[ngram].append(unpack_integers(data, np.int64))
         if ngram == 2:
             owned.append(np.unpackbits(np.frombuffer(own.as_buffer(), np.uint8), count=len(totals[2][-1])))
     single, double = np.concatenate(totals[1]), np.concatenate(totals[2])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traycount.llm.graph import stored
-from traycount.llm.words import Words, find_words, mix, segment_starts, text_slices
+from traycount.llm.words import Words, find_words, mix, pack_integers, segment_starts, text_slices, unpack_integers
 
 #: Words of an anchor. With windows of n words, one of each n - ANCHOR + 1 neighbouring anchors is picked.
 ANCHOR = 8
@@ -87,6 +87,7 @@ class _Gathered:
         settled = np.repeat(sizes > 1, sizes)
         if first_only:
             settled[starts] = False
+            settled &= ~_same_place(docs, places, starts, sizes)
         yield from _packed("slot", _slots(docs[settled], self.buckets), self.buckets, docs=docs[settled], places=places[settled])
         keys, docs, places = keys[starts], docs[starts], places[starts]
         if not first_only:
@@ -109,7 +110,7 @@ def _packed(name: str, numbers: np.ndarray, limit: int, **columns: np.ndarray) -
     for part in (full[k : k + 64] for k in range(0, len(full), 64)):
         row = {"slot": pa.nulls(len(part), pa.int32()), "bucket": pa.nulls(len(part), pa.int32()), "keys": pa.nulls(len(part), pa.binary())}
         row[name] = pa.array(part, pa.int32())
-        row |= {k: pa.array([x[edges[n] : edges[n + 1]].tobytes() for n in part], pa.binary()) for k, x in columns.items()}
+        row |= {k: pa.array([_written(k, x[edges[n] : edges[n + 1]]) for n in part], pa.binary()) for k, x in columns.items()}
         yield pa.record_batch(row)
 
 
@@ -146,8 +147,19 @@ def _send_windows(batches: Iterable[pa.RecordBatch], window: int, buckets: int)
     yield from gathered.send(first_only=True)
 
 
+def _same_place(docs: np.ndarray, places: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each entry is the very place of its key's first one, as when a row is given twice."""
+    return (docs == np.repeat(docs[starts], sizes)) & (places == np.repeat(places[starts], sizes))
+
+
+def _written(name: str, values: np.ndarray) -> bytes:
+    """Keys come sorted, and their steps are smaller than they are."""
+    return pack_integers(np.diff(values, prepend=np.uint64(0)) if name == "keys" else values)
+
+
 def _joined(group: pd.DataFrame, column: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in group[column]])
+    parts = [unpack_integers(x, kind) for x in group[column]]
+    return np.concatenate([np.cumsum(x, dtype=kind) for x in parts] if column == "keys" else parts)
 
 
 def _answer(group: pd.DataFrame, first_only: bool, slots: int) -> pd.DataFrame:
@@ -160,6 +172,7 @@ def _answer(group: pd.DataFrame, first_only: bool, slots: int) -> pd.DataFrame:
     again = np.repeat(sizes > 1, sizes)
     if first_only:
         again[starts] = False
+        again &= ~_same_place(docs, places, starts, sizes)
     again &= places >= 0
     rows = [x.to_pandas() for x in _packed("slot", _slots(docs[again], slots), slots, docs=docs[again], places=places[again])]
     return pd.concat(rows)[["slot", "docs", "places"]] if rows else pd.DataFrame({"slot": [], "docs": [], "places": []})
@@ -210,14 +223,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, buckets: int | None = None
     Earlier means in a smaller doc_id, or before in the same document; all passages
     are judged on the texts as given. Returns doc_id, n_words, repeats (maximal
     repeats as word positions, end exclusive) and text (the kept words joined by
-    one space). Null and empty texts have no words. doc_id must be unique and not null.
+    one space). Null and empty texts have no words. Rows repeated with their doc_id are
+    one document, given back as often; rows with a null doc_id are given back whole.
     ``buckets`` is the number of tasks that compare keys.
     """
     if window < ANCHOR:
         raise ValueError(f"window must be at least {ANCHOR} words")
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = stored(docs.mapInArrow(partial(_send_anchors, window=window, buckets=buckets), _SENT), "repeat-anchors")
+    named = docs.where("doc_id is not null")
+    anchors = stored(named.mapInArrow(partial(_send_anchors, window=window, buckets=buckets), _SENT), "repeat-anchors")
     seeds = _places_found(anchors, first_only=False, slots=buckets).withColumnRenamed("found", "seeds")
     windows = stored(docs.join(seeds.hint("merge"), "doc_id").mapInArrow(partial(_send_windows, window=window, buckets=buckets), _SENT), "repeat-windows")
     repeats = _places_found(windows, first_only=True, slots=buckets)

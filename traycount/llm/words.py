@@ -125,3 +125,14 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.nda
 def segment_starts(groups: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins in a sorted array."""
     return np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1]))) if len(groups) else np.empty(0, np.int64)
+
+
+def pack_integers(values: np.ndarray) -> bytes:
+    """Bytes of integers, all first bytes before all second ones, which compresses small numbers well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack_integers(data: bytes | pa.Scalar, kind: type) -> np.ndarray:
+    """The integers that ``pack_integers`` was given."""
+    raw = np.frombuffer(data.as_buffer() if isinstance(data, pa.Scalar) else data, np.uint8)
+    return raw.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
