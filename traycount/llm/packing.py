@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 #: Documents of a group, on average.
 GROUP = 1000
 #: New words whose ids a worker keeps before it forgets those that it hasn't met since the last time.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 400_000
 #: A character with an id of its own.
 MARK = b"|"
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
