@@ -1,6 +1,6 @@
 """Keep one row per key: the row with the smallest ordering value.
 
-Built as a hash aggregate of ``min_by`` columns rather than a window, so a hot
+Built as an aggregate of ``min_by`` columns rather than a window, so a hot
 key is combined map-side before the shuffle instead of being sorted in one
 task.  The ordering column must be non-null and unique within a key.
 """

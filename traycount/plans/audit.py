@@ -3,18 +3,19 @@
 A claim is keyed by ``campus + ' ' + site`` and its parsed sale date and looked
 up in the attendance table, where the row with the smallest ``line_no`` wins.
 The lookup side is first reduced to one row per key (an aggregate with
-map-side combine), so the join never multiplies claims, and the join itself is
-left to the planner: a broadcast when AQE measures the lookup as small, a
-sort-merge join with skew splitting otherwise.
+map-side combine), so the join never multiplies claims. AQE turns the join into a
+broadcast when it measures the lookup as small; otherwise it splits a school
+day that holds many claims over several tasks (``operators.hot_keys``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traycount.functions.dates import CLAIM_DATE_FORMATS, parse_date, week_start
 from traycount.functions.text import school_key
+from traycount.operators.hot_keys import join_hot_keys
 from traycount.plans.attendance import attendance_lookup
 
 ISSUE_COLUMNS = (
@@ -45,23 +46,18 @@ def keyed_claims(claims: DataFrame) -> DataFrame:
     )
 
 
+def match_attendance(keyed: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Keyed claims with the attendance of their school and day; claims without it go."""
+    lookup = attendance_lookup(attendance).select("school_name", F.col("att_date").alias("sale_date"), "attendance")
+    return join_hot_keys(keyed, lookup, ["school_name", "sale_date"]).select(
+        "line_no", "school_name", "region", F.col("sale_date").alias("att_date"), "meal_type", "total_meal_count", "attendance"
+    )
+
+
 def matched_claims(claims: DataFrame, attendance: DataFrame) -> DataFrame:
     """Keyed claims that find their attendance row, with that row's attendance."""
     keyed = keyed_claims(claims).where(F.col("school_name").isNotNull() & F.col("sale_date").isNotNull())
-    lookup = attendance_lookup(attendance)
-    return keyed.join(
-        lookup,
-        (keyed["school_name"] == lookup["school_name"]) & (keyed["sale_date"] == lookup["att_date"]),
-        "inner",
-    ).select(
-        keyed["line_no"],
-        keyed["school_name"],
-        keyed["region"],
-        lookup["att_date"],
-        keyed["meal_type"],
-        keyed["total_meal_count"],
-        lookup["attendance"],
-    )
+    return match_attendance(keyed, attendance)
 
 
 def over_claims(matched: DataFrame) -> DataFrame:
@@ -96,7 +92,7 @@ def unmatched_claims(claims: DataFrame, attendance: DataFrame) -> DataFrame:
     keys = attendance_lookup(attendance).select(
         "school_name", F.col("att_date").alias("sale_date")
     )
-    missing = dated.join(keys, ["school_name", "sale_date"], "left_anti").select(
+    missing = join_hot_keys(dated, keys, ["school_name", "sale_date"], "left_anti").select(
         "line_no", "school_name", "sale_date", F.lit("no_attendance").alias("reason")
     )
     return early.unionByName(missing)
@@ -211,17 +207,57 @@ SELECT region, CAST(date_trunc('week', att_date) AS DATE) AS week_start, count(*
 FROM issues GROUP BY region, week_start"""
 
 
+def _spelling(name: str) -> Column:
+    """A school name without the differences people make when typing it."""
+    words = F.regexp_replace(F.trim(F.lower(name)), " +", " ")
+    return F.regexp_replace(words, "college prep$", "college preparatory")
+
+
+def school_name_repairs(claims: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Claim schools that no attendance row names, but one does in another spelling.
+
+    Case, extra spaces and a short "College Prep" are ignored. Of several such
+    attendance schools the one with most rows is suggested, then the first by name.
+    """
+    known = attendance.where("school_name is not null").groupBy("school_name").agg(F.count(F.lit(1)).alias("attendance_rows"))
+    best = known.groupBy(_spelling("school_name").alias("_spelling")).agg(
+        F.min(F.struct((-F.col("attendance_rows")).alias("n"), "school_name")).alias("_best")
+    )
+    claimed = claims.groupBy(school_key("campus", "site").alias("claim_name")).agg(F.count(F.lit(1)).alias("claim_rows"))
+    unknown = claimed.where("claim_name is not null").join(known, F.col("claim_name") == F.col("school_name"), "left_anti")
+    return unknown.withColumn("_spelling", _spelling("claim_name")).join(best, "_spelling").select(
+        "claim_name", F.col("_best.school_name").alias("suggested_name"), (-F.col("_best.n")).alias("attendance_rows"), "claim_rows"
+    )
+
+
+SCHOOL_NAME_REPAIRS_SQL = f"""
+WITH {AUDIT_CTES},
+known AS (SELECT school_name, count(*) AS n FROM prepared WHERE school_name IS NOT NULL GROUP BY school_name),
+claimed AS (SELECT school_name AS claim_name, count(*) AS claim_rows FROM keyed_claims WHERE school_name IS NOT NULL GROUP BY ALL)
+SELECT claim_name, k.school_name, k.n, claim_rows FROM claimed c JOIN known k
+  ON regexp_replace(regexp_replace(trim(lower(claim_name)), ' +', ' ', 'g'), 'college prep$', 'college preparatory')
+   = regexp_replace(regexp_replace(trim(lower(k.school_name)), ' +', ' ', 'g'), 'college prep$', 'college preparatory')
+WHERE claim_name NOT IN (SELECT school_name FROM known)
+QUALIFY row_number() OVER (PARTITION BY claim_name ORDER BY k.n DESC, k.school_name) = 1"""
+
+
 def claim_resubmissions(claims: DataFrame) -> DataFrame:
-    """Claim keys (school, day, meal type text) sent in more than one row.
+    """Claim keys (school, day, lower-cased meal type) sent in more than one row.
 
     Each row is audited on its own, so a re-sent claim with other counts can
     raise a second issue; this lists such keys with the number of rows, files
     and distinct counts, and the first row in arrival order.
     """
-    keyed = keyed_claims(claims).where(F.col("school_name").isNotNull() & F.col("sale_date").isNotNull())
-    files = claims.select("line_no", "source_file")
+    keyed = claims.select(
+        school_key("campus", "site").alias("school_name"),
+        parse_date("sale_date", CLAIM_DATE_FORMATS).alias("sale_date"),
+        F.lower("meal_type").alias("meal_type"),
+        "line_no",
+        "source_file",
+        "total_meal_count",
+    )
     return (
-        keyed.join(files, "line_no")
+        keyed.where(F.col("school_name").isNotNull() & F.col("sale_date").isNotNull())
         .groupBy("school_name", "sale_date", "meal_type")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
@@ -234,10 +270,8 @@ def claim_resubmissions(claims: DataFrame) -> DataFrame:
 
 
 CLAIM_RESUBMISSIONS_SQL = f"""
-WITH {AUDIT_CTES}
-SELECT k.school_name, k.sale_date, k.meal_type, count(*) AS row_count,
-       count(DISTINCT m.source_file) AS file_count, count(DISTINCT k.total_meal_count) AS count_values,
-       min(k.line_no) AS first_line_no
-FROM keyed_claims k JOIN meal_claims m ON m.line_no = k.line_no
-WHERE k.school_name IS NOT NULL AND k.sale_date IS NOT NULL
-GROUP BY k.school_name, k.sale_date, k.meal_type HAVING count(*) > 1"""
+SELECT campus || ' ' || site AS school_name, {claim_date_sql('sale_date')} AS sale_date, lower(meal_type) AS meal_type,
+       count(*) AS row_count, count(DISTINCT source_file) AS file_count,
+       count(DISTINCT total_meal_count) AS count_values, min(line_no) AS first_line_no
+FROM meal_claims WHERE campus || ' ' || site IS NOT NULL AND {claim_date_sql('sale_date')} IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1"""

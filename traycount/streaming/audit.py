@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from traycount.plans.audit import ISSUE_COLUMNS, keyed_claims, over_claims
-from traycount.plans.attendance import attendance_lookup
+from traycount.plans.audit import ISSUE_COLUMNS, keyed_claims, match_attendance, over_claims
 from traycount.sources.tables import SCHEMAS
 from traycount.streaming.attendance import AttendanceStore
 from traycount.streaming.stores import BatchTable, KeyedVersions, bind_stream, distinct_values
@@ -77,14 +76,7 @@ class IssueStore:
             return
         dates = sorted(touched)
         claims = self.claims.read().where(F.col("sale_date").isin(dates))
-        lookup = attendance_lookup(self.attendance.read_dates(dates))
-        matched = claims.join(
-            lookup,
-            (claims["school_name"] == lookup["school_name"]) & (claims["sale_date"] == lookup["att_date"]),
-        ).select(
-            claims["line_no"], claims["school_name"], claims["region"], lookup["att_date"],
-            claims["meal_type"], claims["total_meal_count"], lookup["attendance"],
-        )
+        matched = match_attendance(claims, self.attendance.read_dates(dates))
         # Every touched date gets a new version, also one whose issues all
         # vanished (a folded attendance row gained members).
         self.issues.write_keys(over_claims(matched), batch_id, dates)
