@@ -20,6 +20,7 @@ CASES = [
     (jobs.over_claim_weekly_summary, audit.OVER_CLAIM_WEEKLY_SUMMARY_SQL),
     (jobs.feed_arrival_latency, attendance.FEED_ARRIVAL_LATENCY_SQL),
     (jobs.claim_resubmissions, audit.CLAIM_RESUBMISSIONS_SQL),
+    (jobs.school_name_repairs, audit.SCHOOL_NAME_REPAIRS_SQL),
     (jobs.issues_by_school, notices.ISSUES_BY_SCHOOL_SQL),
     (jobs.notice_routing, notices.NOTICE_ROUTING_SQL),
     (jobs.unroutable_schools, notices.UNROUTABLE_SCHOOLS_SQL),

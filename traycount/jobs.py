@@ -11,6 +11,7 @@ it is computed once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from traycount.plans import notices
 from traycount.plans import sales
 from traycount.plans.loads import feed_load_report as _load_report
 from traycount.session import new_run_folder
+from traycount.sources.files import read_feed_files, read_text_table
 from traycount.sources.sinks import write_delimited, write_documents, write_parquet, write_per_feed_tsv
-from traycount.sources.tables import Tables
+from traycount.sources.tables import SCHEMAS, Tables
 
 # Run time of the weekly review the jobs reproduce.
 DEFAULT_AS_OF = dt.datetime(2024, 6, 16, 8, 30, 0)
@@ -75,6 +77,31 @@ def claim_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return write_parquet(audit.claim_audit(t.meal_claims, _attendance(t)), out)
 
 
+def claim_audit_from_files(
+    spark: SparkSession,
+    claims_path: str,
+    feed_paths: Mapping[str, str],
+    folded_schools: DataFrame,
+    optional_feeds: tuple[str, ...] = (),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The claim audit over comma-separated claims and one tab-separated file or folder per feed.
+
+    ``folded_schools`` (feed, source, target) names the schools whose attendance is
+    added up under another name. Feeds in ``optional_feeds`` may be missing.
+    """
+    out = out_dir or new_run_folder(spark, "issues_from_files")
+    attendance = att.prepare_attendance_with_aliases(read_feed_files(spark, feed_paths, optional_feeds), folded_schools)
+    claims = read_text_table(spark, claims_path, SCHEMAS["meal_claims"])
+    return write_parquet(audit.claim_audit(claims, attendance), out)
+
+
+def school_name_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim schools without attendance, with the attendance school they most likely mean."""
+    t = Tables(spark, tables_dir)
+    return audit.school_name_repairs(t.meal_claims, _attendance(t))
+
+
 def clean_claims_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keyed claims with parsed dates, exported as comma-separated text with a header."""
     t = Tables(spark, tables_dir)
@@ -206,6 +233,11 @@ def monthly_reimbursable_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return sales.monthly_reimbursable_counts(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
 
 
+def menu_item_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Menu items by student meals served, per region and meal type."""
+    return sales.menu_item_ranking(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
+
+
 def voided_person_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return sales.voided_person_lines(t.person_sales, t.person_sale_lines)
@@ -283,6 +315,12 @@ def user_access_lookup(spark: SparkSession, tables_dir: str, email: str | None =
     return access.user_access(email, t.app_users, t.role_grants, t.role_exceptions, t.code_values)
 
 
+def access_review(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts whose role neither their title nor an active exception explains."""
+    t = Tables(spark, tables_dir)
+    return access.access_review(t.app_users, t.role_grants, t.role_exceptions, t.code_values, as_of)
+
+
 def user_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return access.user_roles(t.app_users, t.role_grants, t.code_values)

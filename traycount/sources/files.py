@@ -98,6 +98,7 @@ FEED_COLUMNS = {
 }
 FEED_FILE_SCHEMA = T.StructType(
     [
+        T.StructField("line_no", T.LongType()),
         T.StructField("school_name", T.StringType()),
         T.StructField("att_date", T.StringType()),
         T.StructField("membership", T.LongType()),
@@ -117,7 +118,8 @@ def read_feed_files(
 
     Feeds named in ``optional`` may be missing; any other missing file fails.
     Within the result, feeds keep the order given and rows their file order
-    through ``line_no`` (feed rank, then position).
+    through ``line_no`` (feed rank, then position), unless the files number their
+    lines themselves in a ``line_no`` column.
     """
     parts = []
     for rank, (name, path) in enumerate(feeds.items()):
@@ -127,10 +129,10 @@ def read_feed_files(
         pos = F.monotonically_increasing_id()
         parts.append(
             df.select(
-                ((F.lit(rank).cast("long") * F.lit(1 << 56)) + pos).alias("line_no"),
+                F.coalesce("line_no", F.lit(rank).cast("long") * F.lit(1 << 56) + pos).alias("line_no"),
                 "source_file",
                 F.lit(name).alias("feed"),
-                *[F.col(f.name) for f in FEED_FILE_SCHEMA.fields],
+                *[F.col(f.name) for f in FEED_FILE_SCHEMA.fields[1:]],
             )
         )
     out = parts[0]
