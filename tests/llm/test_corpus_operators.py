@@ -33,7 +33,7 @@ def made_up(n=160, seed=5):
         if i % 11 == 4:
             text, lang = rows[i - 3][1].upper().split(" "), rows[i - 3][2]
         rows.append((i, " ".join(text), lang, f"s{i % 3}", "x"))
-    odd = [None, "", " \t\n", "one", "One", "a b", "12 34 %%", "é中 " * 30, "long " * 20000]
+    odd = [None, "", " \t\n", "one", "One", "a b", "12 34 %%", "é中 " * 30, "long " * 20000, "aa bb cc dd ee ff AA BB CC DD EE FF gg"]
     return rows + [(1000 + k, t, None if k % 2 else "en", None, None) for k, t in enumerate(odd)]
 
 

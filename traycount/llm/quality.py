@@ -84,8 +84,9 @@ def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     frequent: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     totals: dict[str, int] = {}
     for batch, data, offsets in text_slices(batches):
-        words = find_words(data, offsets, fold_case=True)
+        words = find_words(data, offsets)
         passed = ~_counts(words)["base_failed"]
+        words = words.folded()
         classes = _class_shares(words)
         langs = np.array(batch.column("lang").to_pylist(), object)
         for lang in {x for x in langs if x is not None}:
@@ -158,8 +159,9 @@ def _word_shares(words: Words, reference: dict) -> tuple[np.ndarray, np.ndarray]
 def _judge(batches: Iterable[pa.RecordBatch], references: dict[str, dict], max_class: float, max_word: float, min_chars: int, min_words: int) -> Iterator[pa.RecordBatch]:
     names = [*references, None]
     for batch, data, offsets in text_slices(batches):
-        words = find_words(data, offsets, fold_case=True)
+        words = find_words(data, offsets)
         counts, classes = _counts(words), _class_shares(words)
+        words = words.folded()
         n = len(batch)
         by_class, by_word = np.zeros((len(references), n)), np.zeros((len(references), n))
         for k, reference in enumerate(references.values()):
@@ -178,7 +180,7 @@ def judge_quality(docs: DataFrame, max_class: float = 0.3, max_word: float = 0.4
     """Judge every document of ``docs`` (doc_id, text, lang): one row each with its counts and verdict.
 
     A document fails the counting rules with fewer than 10 words, or with over 20%
-    of its words in repeated five-word windows. Otherwise it is dropped if its
+    of its words in repeated five-word windows, where case counts. Otherwise it is dropped if its
     character classes (from ``min_chars`` on) or common words (from ``min_words``
     on) lie further from the closest language than ``max_class`` or ``max_word``.
     Null and empty texts have no words and fail. With no labelled language there

@@ -9,7 +9,7 @@ Each word gets a 64-bit hash; a run of words gets the hash of its words' hashes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,10 @@ class Words:
         """Number of words of each text."""
         return np.bincount(self.text, minlength=len(self.offsets) - 1)
 
+    def folded(self) -> Words:
+        """The same words with hashes that ignore the case of A to Z."""
+        return replace(self, hash=_hashes(self.data, self.start, self.end, _FOLDED))
+
     def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``n`` words that lies within one text."""
         count = max(0, len(self.hash) - n + 1)
