@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from traycount.llm.graph import stored
 from traycount.llm.words import mix, text_slices
+from traycount.operators.hot_keys import join_hot_keys
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -136,9 +137,9 @@ def exact_duplicates(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     differ = ours.union(theirs).groupBy("text_sha256").agg(F.min("plain").alias("a"), F.max("plain").alias("b")).where("a <> b").select("text_sha256", F.lit(True).alias("apart"))
 
     # A digest whose texts differ would stay apart on either side.
-    both = snapshot.rows.withColumn("side", F.lit(0)).union(rows.withColumn("side", F.lit(1))).join(differ, "text_sha256", "left")
+    both = join_hot_keys(snapshot.rows.withColumn("side", F.lit(0)).union(rows.withColumn("side", F.lit(1))), differ, ["text_sha256"], "left")
     both = both.withColumn("side", F.when(F.col("apart"), F.col("side")).otherwise(0)).drop("apart", "key")
     groups = both.groupBy("text_sha256", "side").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return both.join(groups, ["text_sha256", "side"]).select(
+    return join_hot_keys(both, groups, ["text_sha256", "side"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
