@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from traycount.plans import access
 from traycount.plans import attendance as att
 from traycount.plans import audit
+from traycount.plans import history
 from traycount.plans import notices
+from traycount.plans import reimbursement
 from traycount.plans import sales
 from traycount.plans.loads import feed_load_report as _load_report
 from traycount.session import new_run_folder
@@ -171,6 +173,11 @@ def claim_notices(
     return result
 
 
+def notice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each school's notice beside that of the weekly run before."""
+    return history.notice_history(Tables(spark, tables_dir).notice_log)
+
+
 # --------------------------------------------------------------------- sales
 
 SEMESTER_START = dt.date(2024, 1, 1)
@@ -233,6 +240,19 @@ def monthly_reimbursable_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return sales.monthly_reimbursable_counts(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
 
 
+def reimbursement_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reimbursement in cents per state, region and month, by meal tier."""
+    t = Tables(spark, tables_dir)
+    return reimbursement.reimbursement_amounts(_extract(t, SEMESTER_START, SEMESTER_END), t.reimbursement_rates)
+
+
+def late_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meals and cents that arrived after their month had ended, beside those that were there in time."""
+    t = Tables(spark, tables_dir)
+    extract = _extract(t, SEMESTER_START, SEMESTER_END)
+    return reimbursement.late_sales_restatement(extract, t.bulk_sales, t.person_sales, t.reimbursement_rates)
+
+
 def menu_item_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu items by student meals served, per region and meal type."""
     return sales.menu_item_ranking(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
@@ -321,6 +341,11 @@ def access_review(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEF
     return access.access_review(t.app_users, t.role_grants, t.role_exceptions, t.code_values, as_of)
 
 
+def staff_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held which job at which campus, from when to when."""
+    return history.staff_history(Tables(spark, tables_dir).staff_roster)
+
+
 def user_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return access.user_roles(t.app_users, t.role_grants, t.code_values)

@@ -91,6 +91,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("is_meal", _I),
         ("sale_count", _L),
     ),
+    "reimbursement_rates": _schema(
+        ("rate_id", _L), ("meal_type", _S), ("tier", _I), ("valid_from", _DT), ("valid_to", _DT), ("rate_cents", _L)
+    ),
+    "notice_log": _schema(("notice_id", _L), ("school_name", _S), ("run_date", _DT), ("recipient", _S), ("outcome", _S)),
 }
 
 
