@@ -117,6 +117,22 @@ def test_licences_in_lines_and_paragraphs(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licences_with_other_text_around(spark):
+    mit, gpl = (max((t for name, t in licences.TEMPLATES if name == n), key=len) for n in ("MIT", "GPL-3.0"))
+    words = mit.split()
+    comment = "/*\n * Copyright someone\n *\n" + "".join(f" * {' '.join(words[k : k + 9])}\n" for k in range(0, len(words), 9)) + " *\n * The above notice\n */\nint x;"
+    marked = "\n".join("dnl " + " ".join(gpl.split()[k : k + 12]) for k in range(0, len(gpl.split()), 12))
+    texts = {
+        comment: ["MIT"],
+        f"define x\n{marked}\ndnl\ndefine y": ["GPL-3.0"],
+        "Released under the MIT License. See the file LICENSE for details.": ["MIT"],
+        "This project is licensed under the Moon License and no other": [],
+        "We compared the MIT License with others under the moon": [],
+    }
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in got] == list(texts.values())
+
+
 def test_packed_ids_are_whole_and_gapless(docs, rows, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing.Tokenizer.from_file(path)

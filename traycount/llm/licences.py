@@ -1,12 +1,14 @@
-"""Find licence statements and texts by the word pairs they share with templates.
+"""Find licence statements and notices by the word pairs they share with templates.
 
-A document is compared line by line, paragraph by paragraph and as a whole. The
-Dice coefficient of two sets of word pairs can only reach the threshold if the
-sets are of similar size, which rules out most templates before any comparison.
+A document is compared line by line, paragraph by paragraph and as a whole, and
+by runs of words about as long as a template, wherever in the text they start. The
+Dice coefficient of two sets of word pairs can only reach the threshold if they share
+enough of the template's pairs, which rules out most templates before any comparison.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from math import ceil
@@ -60,21 +62,80 @@ def telling_words(templates: list[tuple[str, str]], threshold: float) -> list[st
     return sorted(chosen)
 
 
-def _best_match(unit: Column, templates: list[tuple[str, str]], threshold: float) -> Column:
-    """dice and licence of the most similar template, null below ``threshold``."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(unit), "[^\\p{L}\\p{N}]+", " ")), " ")
-    pairs = F.array_distinct(F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+def _named(value: Column, use) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _text_pairs(text: Column) -> Column:
+    """Pairs of neighbouring words in their order."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), " ")
     # The last word has no successor; its lone entry has no space in it.
-    pairs = F.filter(pairs, lambda p: p.contains(" "))
-    known = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, _pairs(text))).alias("pairs")) for name, text in templates])
+    return _named(words, lambda w: F.filter(F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)), lambda p: p.contains(" ")))
+
+
+def _runs(own: Column, pairs: Column) -> Column:
+    """Runs of ``own`` from once to one and a half times as long as a template of these ``pairs``.
+
+    One more shared pair at either end never lowers the Dice coefficient, so
+    runs need to start and end only where a row of shared pairs does.
+    """
+    n = F.size(pairs)
+
+    def between(shared: Column) -> Column:
+        starts = F.filter(shared, lambda p, k: ~F.coalesce(F.get(shared, k - 1) == p - 1, F.lit(False)))
+        ends = F.filter(shared, lambda p, k: ~F.coalesce(F.get(shared, k + 1) == p + 1, F.lit(False)))
+
+        def from_start(ends: Column, start: Column, k: Column) -> Column:
+            lengths = F.transform(F.slice(ends, k + 1, n), lambda end: end - start + 1)
+            lengths = F.concat(F.array(n), F.filter(lengths, lambda x: (x > n) & (2 * x <= 3 * n)))
+            return F.transform(lengths, lambda x: F.slice(own, start + 1, x))
+
+        return _named(ends, lambda e: F.flatten(F.transform(starts, lambda start, k: from_start(e, start, k))))
+
+    places = F.filter(F.transform(own, lambda p, k: F.when(F.array_contains(pairs, p), k)), lambda k: k.isNotNull())
+    return _named(places, between)
+
+
+def _matches(text: Column, templates: list[tuple[str, str]], threshold: float) -> Column:
+    """dice, licence and shared pairs of each template that some part of the text matches, at its best place."""
     low = threshold / (2 - threshold)
+    sets = [{"licence": licence, "pairs": _pairs(t)} for licence, t in templates]
+    known = F.from_json(F.lit(json.dumps(sets)), "array<struct<licence: string, pairs: array<string>>>")
+    any_pair = F.split(F.lit("|".join(sorted({p for s in sets for p in s["pairs"]}))), "\\|")
+    parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n\\s*\n"), F.array(text)))
+
+    def score(part: Column, pairs: Column, least: Column) -> Column:
+        shared = F.array_intersect(part, pairs)
+        size = F.greatest(F.size(F.array_distinct(part)), least)
+        return _named(shared, lambda s: F.struct((2 * F.size(s) / (size + F.size(pairs))).alias("dice"), s.alias("shared")))
+
+    def best(t: Column, own: Column, parts: Column) -> Column:
+        pairs = t["pairs"]
+        fits = F.filter(parts, lambda p: (F.size(p) >= F.size(pairs) * low) & (F.size(p) * low <= F.size(pairs)))
+        # A run has text around it, so one cut shorter than the template counts as long as that.
+        scored = F.concat(F.transform(fits, lambda p: score(p, pairs, F.lit(0))), F.transform(_runs(own, pairs), lambda r: score(r, pairs, F.size(pairs))))
+        return _named(F.array_max(scored), lambda m: F.struct(m["dice"].alias("dice"), t["licence"].alias("licence"), m["shared"].alias("shared")))
 
     def against(own: Column) -> Column:
-        fits = F.filter(known, lambda t: (F.size(own) >= F.size(t["pairs"]) * low) & (F.size(own) * low <= F.size(t["pairs"])))
-        scored = F.transform(fits, lambda t: F.struct((2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))).alias("dice"), t["licence"].alias("licence")))
-        return F.array_max(F.filter(scored, lambda s: s["dice"] >= threshold))
+        seen = F.array_intersect(own, any_pair)
+        likely = _named(seen, lambda s: F.filter(known, lambda t: (F.size(s) >= F.size(t["pairs"]) * low) & (F.size(F.array_intersect(s, t["pairs"])) >= F.size(t["pairs"]) * low)))
+        pair_sets = F.transform(parts, lambda p: F.array_distinct(_text_pairs(p)))
+        compared = lambda found: _named(pair_sets, lambda p: F.transform(found, lambda t: best(t, own, p)))
+        return _named(likely, lambda found: F.when(F.size(found) > 0, F.filter(compared(found), lambda m: m["dice"] >= threshold)))
+
+    return _named(_text_pairs(text), against)
+
 
-    return F.transform(F.array(pairs), against)[0]  # names the pairs, so that they are built once
+def _own_matches(matches: Column) -> Column:
+    """Matches without those that owe all their shared pairs to the text of another, fuller match."""
+
+    def fuller(other: Column, m: Column) -> Column:
+        more = F.size(other["shared"]) > F.size(m["shared"])
+        closer = (F.size(other["shared"]) == F.size(m["shared"])) & (other["dice"] > m["dice"])
+        return (more | closer) & (F.size(F.array_except(m["shared"], other["shared"])) == 0)
+
+    return _named(matches, lambda all_: F.filter(all_, lambda m: ~F.exists(all_, lambda other: fuller(other, m))))
 
 
 def scan_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -82,16 +143,16 @@ def scan_licences(docs: DataFrame, threshold: float = 0.8, templates: list[tuple
 
     Returns doc_id, licence and dice of the best match (null if none reaches
     ``threshold``; of equal ones the last by name), and licences, all that were found, sorted.
-    A null or empty text has none. Case, punctuation and line breaks within a
-    paragraph don't matter.
+    A null or empty text has none. Case, punctuation, line breaks and comment
+    marks don't matter, nor does other text around a notice.
     """
     text = F.col("text")
-    units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n\\s*\n"), F.array(text)))
-    found = F.filter(F.transform(units, lambda u: _best_match(u, templates, threshold)), lambda m: m.isNotNull())
     telling = "(?i)(?<![a-z0-9])(?:" + "|".join(telling_words(templates, threshold)) + ")(?![a-z0-9])"
-    return docs.select("doc_id", F.when(text.rlike(telling), found).alias("found")).select(
-        "doc_id",
-        F.array_max("found")["licence"].alias("licence"),
-        F.array_max("found")["dice"].alias("dice"),
-        F.coalesce(F.array_sort(F.array_distinct(F.transform("found", lambda m: m["licence"]))), F.array().cast("array<string>")).alias("licences"),
-    )
+    found = F.when(text.rlike(telling), _own_matches(_matches(text, templates, threshold)))
+
+    def result(m: Column) -> Column:
+        best = F.array_max(F.transform(m, lambda x: F.struct(x["dice"].alias("dice"), x["licence"].alias("licence"))))
+        names = F.array_sort(F.array_distinct(F.transform(m, lambda x: x["licence"])))
+        return F.struct(best.alias("best"), F.coalesce(names, F.array().cast("array<string>")).alias("licences"))
+
+    return docs.select("doc_id", _named(found, result).alias("r")).select("doc_id", F.col("r.best.licence").alias("licence"), F.col("r.best.dice").alias("dice"), F.col("r.licences").alias("licences"))
