@@ -133,6 +133,23 @@ def test_licences_with_other_text_around(spark):
     assert [r.licences for r in got] == list(texts.values())
 
 
+def test_each_notice_gets_its_own_name(spark):
+    expected = [name for name, _ in licences.TEMPLATES]
+    texts = [f"Some words before. {text} And some more words after it" for _, text in licences.TEMPLATES]
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in got} == {k: [name] for k, name in enumerate(expected)}
+
+
+def test_licences_told_apart_by_version(spark):
+    texts = {
+        "The code is under the GNU General Public License, the text under CC BY-SA 3.0 as said before.": ["CC-BY-SA-3.0", "GPL"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+    }
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in got] == list(texts.values())
+
+
 def test_packed_ids_are_whole_and_gapless(docs, rows, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing.Tokenizer.from_file(path)

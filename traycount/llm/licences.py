@@ -16,28 +16,76 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence and a statement or paragraph that identifies it.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
+#: Licence and the names that statements give it. One without a version stands for texts that give none.
+NAMES = {
+    "MIT": ["MIT License", "MIT-License", "Expat License"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0 License"],
+    "ISC": ["ISC License"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache": ["Apache License", "Apache Software License"],
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1", "Apache License 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "MPL": ["Mozilla Public License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License, v. 1.1", "Mozilla Public License 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL": ["Eclipse Public License"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "Eclipse Public License v1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License v2.0", "Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License", "Boost Software License, Version 1.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0 1.0"],
+}
+
+_GNU = {"GPL": ("General", "1.0 2.0 3.0"), "LGPL": ("Lesser General", "2.1 3.0"), "AGPL": ("Affero General", "3.0"), "GFDL": ("Free Documentation", "1.1 1.2 1.3")}
+for _short, (_kind, _versions) in _GNU.items():
+    _long = f"GNU {_kind} License" if _short == "GFDL" else f"GNU {_kind} Public License"
+    NAMES[_short] = [_long, f"GNU {_short}", f"{_short} License"]
+    for _v in _versions.split():
+        _n = _v.removesuffix(".0")
+        NAMES[f"{_short}-{_v}"] = [f"{_long}, version {_n}", f"{_long} v{_n}", f"{_long} {_v}", f"GNU {_short} version {_n}", f"GNU {_short} v{_n}", f"{_short} version {_n}", f"{_short} v{_n}", f"{_short}-{_v}"]
+NAMES["LGPL-2.0"] = ["GNU Library General Public License", "GNU Library General Public License, version 2"]
+
+for _short in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+    for _v in ("", "1.0", "2.0", "2.5", "3.0", "4.0"):
+        _long = _short.replace("BY", "Attribution").replace("SA", "ShareAlike").replace("NC", "NonCommercial").replace("ND", "NoDerivatives" if _v == "4.0" else "NoDerivs")
+        NAMES[f"CC-{_short}-{_v}".rstrip("-")] = [f"CC {_short} {_v}", f"Creative Commons {_long} {_v or 'License'}"]
+
+_FREE = "you can redistribute it and/or modify it under the terms of the GNU"
+_LATER = "or (at your option) any later version."
+#: Licence and a sentence of its text, or of the notice that its authors ask for.
+NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MIT-0", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-1.0", f"This program is free software; {_FREE} General Public License as published by the Free Software Foundation; either version 1, {_LATER}"),
+    ("GPL-2.0", f"This program is free software; {_FREE} General Public License as published by the Free Software Foundation; either version 2 of the License, {_LATER}"),
+    ("GPL-2.0", f"This program is free software; {_FREE} General Public License version 2 as published by the Free Software Foundation."),
+    ("GPL-3.0", f"This program is free software: {_FREE} General Public License as published by the Free Software Foundation, either version 3 of the License, {_LATER}"),
+    ("GPL-3.0", f"This program is free software: {_FREE} General Public License version 3 as published by the Free Software Foundation."),
+    ("AGPL-3.0", f"This program is free software: {_FREE} Affero General Public License as published by the Free Software Foundation, either version 3 of the License, {_LATER}"),
+    ("LGPL-2.0", f"This library is free software; {_FREE} Library General Public License as published by the Free Software Foundation; either version 2 of the License, {_LATER}"),
+    ("LGPL-2.1", f"This library is free software; {_FREE} Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, {_LATER}"),
+    ("LGPL-3.0", f"This library is free software: {_FREE} Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, {_LATER}"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
+#: What comes before the name where a text is put under a licence; a name alone may be no more than a mention.
+LEADS = ("under", "under the", "under a", "terms of the")
+TEMPLATES = NOTICES + [(licence, f"{lead} {name}") for licence, names in NAMES.items() for name in names for lead in LEADS]
+
 #: Words so frequent in any English text that they say nothing about licences.
-EVERYDAY = set("a all and any are as at be by can for from in is it not of on or that the this to was with you".split())
+EVERYDAY = set("a all and any are as at be by can for from in is it not of on or that the this to under was with you".split())
 
 
 def _pairs(text: str) -> list[str]:
