@@ -243,3 +243,14 @@ def test_quality_counts_and_verdicts(docs, rows, spark, empty):
     assert not got[5000].kept
     assert all(got[i].kept or got[i].base_failed for i, text, *_ in rows[:160] if sum(map(str.isupper, text)) < len(text) / 4)
     assert quality.judge_quality(empty).count() == 0
+
+
+def test_short_texts_without_common_words_are_dropped(spark):
+    # Made up for the test: letters like those of the other texts, but none of their words.
+    r = random.Random(3)
+    junk = [(5000 + n, " ".join("".join(r.choices("bdkmnrstaeiou", k=5)) for _ in range(n)), "en", "s", "x") for n in (50, 70, 90)]
+    common = "the of and to in a is that it was for on are with as his they at be this".split()
+    plain = [(6000 + k, " ".join(r.choices(common, k=12 + k)), "en", "s", "x") for k in range(300)]
+    got = {x.doc_id: x for x in quality.judge_quality(spark.createDataFrame(junk + plain, DOC)).collect()}
+    assert not any(got[i].kept or got[i].base_failed for i, *_ in junk)
+    assert all(got[i].kept or got[i].base_failed for i, *_ in plain)

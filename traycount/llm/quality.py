@@ -156,7 +156,15 @@ def _word_shares(words: Words, reference: dict) -> tuple[np.ndarray, np.ndarray]
     return counts / np.maximum(1, counts.sum(axis=1, keepdims=True)), np.append(reference["shares"], max(0.0, 1 - reference["shares"].sum()))
 
 
-def _judge(batches: Iterable[pa.RecordBatch], references: dict[str, dict], max_class: float, max_word: float, min_chars: int, min_words: int) -> Iterator[pa.RecordBatch]:
+def word_limit(n_words: np.ndarray, max_word: float, full_words: int, short_margin: float) -> np.ndarray:
+    """Largest word distance allowed: ``max_word`` from ``full_words`` on, wider for shorter texts.
+
+    Chance moves the word shares of a text by about one over the root of its length.
+    """
+    return max_word + short_margin * np.maximum(0, np.sqrt(full_words / np.maximum(1, n_words)) - 1)
+
+
+def _judge(batches: Iterable[pa.RecordBatch], references: dict[str, dict], max_class: float, max_word: float, min_chars: int, full_words: int, short_margin: float) -> Iterator[pa.RecordBatch]:
     names = [*references, None]
     for batch, data, offsets in text_slices(batches):
         words = find_words(data, offsets)
@@ -170,22 +178,23 @@ def _judge(batches: Iterable[pa.RecordBatch], references: dict[str, dict], max_c
         closest = np.argmin(by_class + by_word, axis=0) if references else np.full(n, 0)
         pick = (closest, np.arange(n))
         class_distance, word_distance = (by_class[pick], by_word[pick]) if references else (np.zeros(n), np.zeros(n))
-        long_enough = (counts["word_chars"] >= min_chars) & (class_distance > max_class) | (counts["n_words"] >= min_words) & (word_distance > max_word)
+        too_far = (counts["word_chars"] >= min_chars) & (class_distance > max_class) | (word_distance > word_limit(counts["n_words"], max_word, full_words, short_margin))
         yield pa.record_batch(
-            {"doc_id": batch.column("doc_id"), **counts, "closest_lang": [names[k] for k in closest], "class_distance": class_distance, "word_distance": word_distance, "kept": ~counts["base_failed"] & ~long_enough}
+            {"doc_id": batch.column("doc_id"), **counts, "closest_lang": [names[k] for k in closest], "class_distance": class_distance, "word_distance": word_distance, "kept": ~counts["base_failed"] & ~too_far}
         )
 
 
-def judge_quality(docs: DataFrame, max_class: float = 0.3, max_word: float = 0.45, min_chars: int = 200, min_words: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, max_class: float = 0.3, max_word: float = 0.45, min_chars: int = 200, full_words: int = 100, short_margin: float = 0.15) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang): one row each with its counts and verdict.
 
     A document fails the counting rules with fewer than 10 words, or with over 20%
     of its words in repeated five-word windows, where case counts. Otherwise it is dropped if its
-    character classes (from ``min_chars`` on) or common words (from ``min_words``
-    on) lie further from the closest language than ``max_class`` or ``max_word``.
+    character classes (from ``min_chars`` on) or common words lie further from the
+    closest language than ``max_class`` or ``max_word``. The limit for words is wider
+    below ``full_words`` words, by ``short_margin`` at a quarter of them.
     Null and empty texts have no words and fail. With no labelled language there
     is no reference, and the counting rules decide alone.
     """
-    judge = partial(_judge, references=language_references(docs), max_class=max_class, max_word=max_word, min_chars=min_chars, min_words=min_words)
+    judge = partial(_judge, references=language_references(docs), max_class=max_class, max_word=max_word, min_chars=min_chars, full_words=full_words, short_margin=short_margin)
     schema = f"doc_id long, {COUNTS}, closest_lang string, class_distance double, word_distance double, kept boolean"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, schema)
