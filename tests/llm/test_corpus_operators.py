@@ -254,3 +254,16 @@ def test_short_texts_without_common_words_are_dropped(spark):
     got = {x.doc_id: x for x in quality.judge_quality(spark.createDataFrame(junk + plain, DOC)).collect()}
     assert not any(got[i].kept or got[i].base_failed for i, *_ in junk)
     assert all(got[i].kept or got[i].base_failed for i, *_ in plain)
+
+
+def test_every_language_with_enough_text_has_a_reference(spark):
+    r = random.Random(4)
+    text = lambda k, n: " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}{r.choice('aeiou')}{r.choice('lmnr')}" for _ in range(n))
+    rows = [(k, text(k, 60), f"l{k % 230}", "s", "x") for k in range(230)]
+    rare = (999, " ".join(f"Q{k}" for k in range(80)), "rare", "s", "x")
+    docs = spark.createDataFrame(rows + [rare], DOC)
+    assert len(quality.language_references(docs, enough_words=20)) == 231
+    assert quality.language_references(docs) == {}
+    plain = [(2000 + k, text(0, 60), "en", "s", "x") for k in range(30)]
+    got = {x.doc_id: x for x in quality.judge_quality(spark.createDataFrame(plain + [rare], DOC)).collect()}
+    assert got[999].kept and got[999].closest_lang == "en"

@@ -108,11 +108,10 @@ def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": [lang] * len(key), "kind": kind, "key": key, "amount": np.concatenate((shares[lang], [totals[lang]], counts)).astype(float)})
 
 
-def language_references(docs: DataFrame, common_words: int = 40, max_languages: int = 200) -> dict[str, dict]:
+def language_references(docs: DataFrame, common_words: int = 40, enough_words: int = 1000) -> dict[str, dict]:
     """Histograms of each language over all documents that pass the counting rules.
 
-    The result is small whatever the input: at most ``max_languages`` languages
-    (the ones with most words) of ``common_words`` words each.
+    Every language with ``enough_words`` words has one, of about ``common_words`` numbers.
     """
     parts = (
         docs.select("text", "lang")
@@ -122,9 +121,9 @@ def language_references(docs: DataFrame, common_words: int = 40, max_languages:
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("amount"), "key")))
         .where((F.col("kind") != "word") | (F.col("rank") <= common_words))
     )
-    largest = parts.where("kind = 'total' and amount > 0").orderBy(F.desc("amount"), "lang").limit(max_languages).select("lang")
+    known = parts.where((F.col("kind") == "total") & (F.col("amount") >= enough_words)).select("lang")
     out: dict[str, dict] = {}
-    for lang, kind, key, amount in parts.join(largest, "lang").select("lang", "kind", "key", "amount").collect():
+    for lang, kind, key, amount in parts.join(known, "lang").select("lang", "kind", "key", "amount").collect():
         out.setdefault(lang, {"class": {}, "word": {}, "total": {}})[kind][key] = amount
     return {
         lang: {
@@ -178,9 +177,11 @@ def _judge(batches: Iterable[pa.RecordBatch], references: dict[str, dict], max_c
         closest = np.argmin(by_class + by_word, axis=0) if references else np.full(n, 0)
         pick = (closest, np.arange(n))
         class_distance, word_distance = (by_class[pick], by_word[pick]) if references else (np.zeros(n), np.zeros(n))
+        # A language without a reference would be measured by another one's words.
+        comparable = np.array([x is None or x in references for x in batch.column("lang").to_pylist()], bool)
         too_far = (counts["word_chars"] >= min_chars) & (class_distance > max_class) | (word_distance > word_limit(counts["n_words"], max_word, full_words, short_margin))
         yield pa.record_batch(
-            {"doc_id": batch.column("doc_id"), **counts, "closest_lang": [names[k] for k in closest], "class_distance": class_distance, "word_distance": word_distance, "kept": ~counts["base_failed"] & ~too_far}
+            {"doc_id": batch.column("doc_id"), **counts, "closest_lang": [names[k] for k in closest], "class_distance": class_distance, "word_distance": word_distance, "kept": ~counts["base_failed"] & ~(comparable & too_far)}
         )
 
 
@@ -193,8 +194,9 @@ def judge_quality(docs: DataFrame, max_class: float = 0.3, max_word: float = 0.4
     closest language than ``max_class`` or ``max_word``. The limit for words is wider
     below ``full_words`` words, by ``short_margin`` at a quarter of them.
     Null and empty texts have no words and fail. With no labelled language there
-    is no reference, and the counting rules decide alone.
+    is no reference, and the counting rules decide alone, as they do for documents
+    of a language with too little text for a reference.
     """
     judge = partial(_judge, references=language_references(docs), max_class=max_class, max_word=max_word, min_chars=min_chars, full_words=full_words, short_margin=short_margin)
     schema = f"doc_id long, {COUNTS}, closest_lang string, class_distance double, word_distance double, kept boolean"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(judge, schema)
