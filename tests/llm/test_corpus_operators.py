@@ -267,3 +267,13 @@ def test_every_language_with_enough_text_has_a_reference(spark):
     plain = [(2000 + k, text(0, 60), "en", "s", "x") for k in range(30)]
     got = {x.doc_id: x for x in quality.judge_quality(spark.createDataFrame(plain + [rare], DOC)).collect()}
     assert got[999].kept and got[999].closest_lang == "en"
+
+
+def test_reference_word_counts_are_exact(spark):
+    r = random.Random(6)
+    texts = [" ".join(r.choice(["common", "usual", "plain"]) if r.random() < 0.3 else f"w{r.randrange(10**6)}" for _ in range(300)) for _ in range(200)]
+    rows = spark.createDataFrame([(k, t, "en", "s", "x") for k, t in enumerate(texts)], DOC)
+    words = " ".join(texts).split()
+    for parts in (1, 7):
+        shares = quality.language_references(rows.repartition(parts), common_words=3)["en"]["shares"]
+        assert sorted(shares) == sorted(words.count(w) / len(words) for w in ("common", "usual", "plain"))

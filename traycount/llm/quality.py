@@ -27,7 +27,7 @@ _CLASS[0x80:0xC0], _CLASS[0xC0:] = N_CLASSES, 6  # bytes within a character coun
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
-#: Words per language whose counts each task keeps; a word's count is short by at most 1/20,000 of the task's words.
+#: Words per language that each task keeps to find the commonest; a count is short by at most 1/20,000 of the task's words.
 SUMMARY_WORDS = 20_000
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
 
@@ -78,19 +78,23 @@ def _counts(words: Words) -> dict[str, np.ndarray]:
     }
 
 
+def _passing(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Words, dict[str, np.ndarray]]]:
+    """Words regardless of case, and for each language which texts are in it and pass the counting rules."""
+    for batch, data, offsets in text_slices(batches):
+        words = find_words(data, offsets)
+        passed = ~_counts(words)["base_failed"]
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        yield words.folded(), {lang: passed & (langs == lang) for lang in {x for x in langs if x is not None}}
+
+
 def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language of the task's passing texts: class shares (keys below N_CLASSES), then frequent words."""
     shares: dict[str, np.ndarray] = {}
     frequent: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     totals: dict[str, int] = {}
-    for batch, data, offsets in text_slices(batches):
-        words = find_words(data, offsets)
-        passed = ~_counts(words)["base_failed"]
-        words = words.folded()
+    for words, texts in _passing(batches):
         classes = _class_shares(words)
-        langs = np.array(batch.column("lang").to_pylist(), object)
-        for lang in {x for x in langs if x is not None}:
-            own = passed & (langs == lang)
+        for lang, own in texts.items():
             hashes = words.hash[own[words.text]].view(np.int64)
             keys, counts = np.unique(hashes, return_counts=True)
             if lang in frequent:
@@ -108,23 +112,48 @@ def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": [lang] * len(key), "kind": kind, "key": key, "amount": np.concatenate((shares[lang], [totals[lang]], counts)).astype(float)})
 
 
+def _count_candidates(batches: Iterable[pa.RecordBatch], candidates: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often the task's passing texts hold each of their language's ``candidates`` (sorted)."""
+    counts = {lang: np.zeros(len(keys), np.int64) for lang, keys in candidates.items()}
+    for words, texts in _passing(batches):
+        for lang in texts.keys() & candidates.keys():
+            keys, hashes = candidates[lang], words.hash[texts[lang][words.text]].view(np.int64)
+            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            counts[lang] += np.bincount(at[keys[at] == hashes], minlength=len(keys))
+    for lang, found in counts.items():
+        if found.any():
+            yield pa.record_batch({"lang": [lang] * len(found), "key": candidates[lang], "amount": found})
+
+
 def language_references(docs: DataFrame, common_words: int = 40, enough_words: int = 1000) -> dict[str, dict]:
     """Histograms of each language over all documents that pass the counting rules.
 
     Every language with ``enough_words`` words has one, of about ``common_words`` numbers.
     """
+    by_kind = Window.partitionBy("lang", "kind")
     parts = (
         docs.select("text", "lang")
         .mapInArrow(_summarise, "lang string, kind string, key long, amount double")
         .groupBy("lang", "kind", "key")
         .agg(F.sum("amount").alias("amount"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("amount"), "key")))
-        .where((F.col("kind") != "word") | (F.col("rank") <= common_words))
+        .withColumn("total", F.max(F.when(F.col("kind") == "total", F.col("amount"))).over(Window.partitionBy("lang")))
+        .where(F.col("total") >= enough_words)
+        .withColumn("rank", F.row_number().over(by_kind.orderBy(F.desc("amount"), "key")))
+        .withColumn("least", F.min(F.when(F.col("rank") <= common_words, F.col("amount"))).over(by_kind))
+        # A word among the commonest may be short by this much in the summaries.
+        .where((F.col("kind") != "word") | (F.col("rank") <= SUMMARY_WORDS) & (F.col("amount") >= F.col("least") - F.col("total") / SUMMARY_WORDS))
     )
-    known = parts.where((F.col("kind") == "total") & (F.col("amount") >= enough_words)).select("lang")
     out: dict[str, dict] = {}
-    for lang, kind, key, amount in parts.join(known, "lang").select("lang", "kind", "key", "amount").collect():
+    for lang, kind, key, amount in parts.select("lang", "kind", "key", "amount").collect():
         out.setdefault(lang, {"class": {}, "word": {}, "total": {}})[kind][key] = amount
+    candidates = {lang: np.array(sorted(x["word"]), np.int64) for lang, x in out.items() if x["word"]}
+    exact: dict[str, list[tuple[int, int]]] = {lang: [] for lang in out}
+    if candidates:
+        counted = docs.select("text", "lang").mapInArrow(partial(_count_candidates, candidates=candidates), "lang string, key long, amount long")
+        for lang, key, amount in counted.groupBy("lang", "key").agg(F.sum("amount")).collect():
+            exact[lang].append((-amount, key))
+    for lang, x in out.items():
+        x["word"] = {key: -amount for amount, key in sorted(exact[lang])[:common_words]}
     return {
         lang: {
             "classes": np.array([x["class"].get(k, 0.0) for k in range(N_CLASSES)]) / max(x["class"].get(N_CLASSES, 0), 1),
