@@ -67,3 +67,18 @@ def test_rows_for_address(spark):
     users = spark.createDataFrame([(1, "A", "Pat@Example.org", None, None), (2, "B", "x@example.org", None, None)],
                                   SCHEMAS["app_users"])
     assert [r.user_id for r in access.rows_for_address(users, "pat@example.ORG").collect()] == [1]
+
+
+def test_large_files_without_line_breaks_in_values_are_split(spark, tmp_path):
+    path = tmp_path / "feed.txt"
+    lines = [f"School {k}\t2024-01-08\t{k}" for k in range(5000)]
+    path.write_bytes("\r\n".join(["\ufeffSCHOOLNAME\tATTDATE\t MEMBERSHIP ", *lines, ""]).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, split = (read_feed_files(spark, {"a": str(path)}, multi_line=m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        for df in (whole, split):
+            assert [(r.school_name, r.membership) for r in df.orderBy("line_no").collect()] == [(f"School {k}", k) for k in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -86,15 +86,17 @@ def claim_audit_from_files(
     folded_schools: DataFrame,
     optional_feeds: tuple[str, ...] = (),
     out_dir: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The claim audit over comma-separated claims and one tab-separated file or folder per feed.
 
     ``folded_schools`` (feed, source, target) names the schools whose attendance is
     added up under another name. Feeds in ``optional_feeds`` may be missing.
+    Without ``multi_line``, values may hold no line breaks, and several tasks share a large file.
     """
     out = out_dir or new_run_folder(spark, "issues_from_files")
-    attendance = att.prepare_attendance_with_aliases(read_feed_files(spark, feed_paths, optional_feeds), folded_schools)
-    claims = read_text_table(spark, claims_path, SCHEMAS["meal_claims"])
+    attendance = att.prepare_attendance_with_aliases(read_feed_files(spark, feed_paths, optional_feeds, multi_line=multi_line), folded_schools)
+    claims = read_text_table(spark, claims_path, SCHEMAS["meal_claims"], multi_line=multi_line)
     return write_parquet(audit.claim_audit(claims, attendance), out)
 
 

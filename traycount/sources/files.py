@@ -31,12 +31,14 @@ def read_text_table(
     sep: str = ",",
     columns: Mapping[str, str] | None = None,
     with_source: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a delimited file with a header into ``schema``; absent columns become null.
 
     ``columns`` maps cleaned header names (case ignored) to schema names;
     without it, names match the schema ignoring case.  ``with_source`` adds
-    ``source_file``, the path each row was read from.
+    ``source_file``, the path each row was read from.  Without ``multi_line``,
+    values may hold no line breaks, and several tasks share a large file.
     """
     raw = (
         spark.read.option("header", True)
@@ -46,7 +48,7 @@ def read_text_table(
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
     lookup = {k.lower(): v for k, v in (columns or {}).items()}
@@ -76,10 +78,11 @@ def read_optional_text_table(
     sep: str = ",",
     columns: Mapping[str, str] | None = None,
     with_source: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Like ``read_text_table``, but a missing file gives an empty table instead of an error."""
     try:
-        return read_text_table(spark, path, schema, sep, columns, with_source)
+        return read_text_table(spark, path, schema, sep, columns, with_source, multi_line)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             empty = T.StructType(list(schema.fields) + ([T.StructField("source_file", T.StringType())]
@@ -113,18 +116,19 @@ def read_feed_files(
     feeds: Mapping[str, str],
     optional: tuple[str, ...] = (),
     columns: Mapping[str, str] = FEED_COLUMNS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Tab-separated feed files, one per feed name, stacked by column name with a ``feed`` column.
 
     Feeds named in ``optional`` may be missing; any other missing file fails.
     Within the result, feeds keep the order given and rows their file order
     through ``line_no`` (feed rank, then position), unless the files number their
-    lines themselves in a ``line_no`` column.
+    lines themselves in a ``line_no`` column.  ``multi_line`` is as in ``read_text_table``.
     """
     parts = []
     for rank, (name, path) in enumerate(feeds.items()):
         reader = read_optional_text_table if name in optional else read_text_table
-        df = reader(spark, path, FEED_FILE_SCHEMA, "\t", columns, with_source=True)
+        df = reader(spark, path, FEED_FILE_SCHEMA, "\t", columns, with_source=True, multi_line=multi_line)
         # Feed rank in the top bits, then the scan position (partition, row).
         pos = F.monotonically_increasing_id()
         parts.append(
