@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traycount.llm.alignment import align_tokenizers
 from traycount.llm.chat import format_chats, masked_text, read_turns, text_part
 from traycount.llm.exact_duplicates import build_snapshot, exact_duplicates
 from traycount.llm.katz import score_documents
@@ -29,9 +30,9 @@ def id_fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The word tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary(folder: str | None = None, file: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def older_and_newer(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,3 +116,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return judge_quality(read_documents(spark, tables_dir))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece tokenizer line up in each document."""
+    aligned = align_tokenizers(
+        read_documents(spark, tables_dir),
+        vocabulary(file="byte_bpe_50k.json"),
+        vocabulary(file="piece_bpe_32k.model"),
+        groups_as=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
