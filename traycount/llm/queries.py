@@ -18,6 +18,7 @@ from traycount.llm.near_duplicates import near_duplicate_groups
 from traycount.llm.packing import pack_documents
 from traycount.llm.quality import judge_quality
 from traycount.llm.repeats import remove_repeats
+from traycount.llm.trie import digest_ends, prefix_trie
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,3 +128,13 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
         groups_as=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
     )
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def shared_prefixes(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the prefix trie of conversations, with a digest of the conversations that end at each."""
+    trie = prefix_trie(messages, conversations)
+    # Both sides grow with the conversations, so neither is broadcast.
+    return trie.nodes.join(digest_ends(trie.ends).hint("merge"), "sequence", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
