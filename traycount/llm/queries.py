@@ -16,6 +16,7 @@ from traycount.llm.licences import scan_licences
 from traycount.llm.mixing import mix_sources
 from traycount.llm.near_duplicates import near_duplicate_groups
 from traycount.llm.packing import pack_documents
+from traycount.llm.personal_data import KINDS, find_personal_data, written_spans
 from traycount.llm.quality import judge_quality
 from traycount.llm.repeats import remove_repeats
 from traycount.llm.trie import digest_ends, prefix_trie
@@ -138,3 +139,13 @@ def shared_prefixes(messages: DataFrame, conversations: DataFrame) -> DataFrame:
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
         F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by format, and all spans that formats and patterns find."""
+    found = find_personal_data(read_documents(spark, tables_dir))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in range(4)]
+    return found.select(
+        "doc_id", *[(F.size("base") - rest).cast("long").alias(f"n_{kind}") for kind, rest in zip(KINDS, counts)], F.sha2(written_spans(F.col("base")), 256).alias("base_sha256"), written_spans(F.col("spans")).alias("spans")
+    )
