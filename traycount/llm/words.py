@@ -131,6 +131,11 @@ def segment_starts(groups: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1]))) if len(groups) else np.empty(0, np.int64)
 
 
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` of them, one range after the other."""
+    return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 def pack_integers(values: np.ndarray) -> bytes:
     """Bytes of integers, all first bytes before all second ones, which compresses small numbers well."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
