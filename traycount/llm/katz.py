@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traycount.llm.graph import stored
-from traycount.llm.words import find_words, mix, multipliers, pack_integers, text_slices, unpack_integers
+from traycount.llm.words import find_words, mix, multipliers, pack_integers, segment_starts, text_slices, unpack_integers
+from traycount.operators.hot_keys import join_hot_keys
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 16 << 20
@@ -74,16 +75,26 @@ class _Block:
         self.number = row["block"].as_py()
         self.sizes = unpack_integers(row["sizes"], np.uint32).astype(np.int64)
         self.starts = np.concatenate(([0], np.cumsum(self.sizes)[:-1]))
-        words, tokens = np.frombuffer(row["words"].as_buffer(), np.uint64), unpack_integers(row["tokens"], np.uint32)
+        words = np.frombuffer(row["words"].as_buffer(), np.uint64)
         order = np.argsort(words)
-        rank = np.empty(len(words), np.int64)
-        rank[order] = np.arange(len(words))
-        self.words, self.tokens = words[order], rank[tokens]
-        before = np.concatenate(([0], self.tokens[:-1]))
+        rank = np.empty(len(words), np.int32)
+        rank[order] = np.arange(len(words), dtype=np.int32)
+        self.words, self.tokens = words[order], rank[unpack_integers(row["tokens"], np.uint32)]
+        before = np.empty_like(self.tokens)
+        before[1:] = self.tokens[:-1]
         before[self.starts] = np.searchsorted(self.words, END)
         a, b = multipliers(2, 20)
-        self.pairs, first, self.pair = np.unique(mix(self.words[before] * a + self.words[self.tokens] * b), return_index=True, return_inverse=True)
-        self.context, self.word = before[first], self.tokens[first]
+        keys = self.words[before]
+        keys *= a
+        keys += self.words[self.tokens] * b
+        keys = mix(keys)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = segment_starts(keys)
+        self.pairs, one = keys[first], order[first]
+        self.context, self.word = before[one], self.tokens[one]
+        self.pair = np.empty(len(order), np.int32)
+        self.pair[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(keys))))
         self.train = np.repeat(np.frombuffer(row["train"].as_buffer(), np.uint8), self.sizes).astype(bool)
 
 
@@ -153,37 +164,41 @@ def _evaluate(block_rows: pa.Table, told: pa.Table, summaries: dict[int, list[in
     """Rows for texts (score without back-off weights), for back-offs (text and context), and for contexts."""
     row = {name: block_rows[name][0] for name in block_rows.schema.names}
     block = _Block(row)
+    del block.pairs, block.train
     told = told.sort_by([("ngram", "ascending"), ("bucket", "ascending")])
-    totals: dict[int, list[np.ndarray]] = {1: [], 2: []}
-    owned = []
-    for ngram, data, own in zip(told["ngram"].to_pylist(), told["totals"], told["owned"]):
-        totals[ngram].append(unpack_integers(data, np.int64))
-        if ngram == 2:
-            owned.append(np.unpackbits(np.frombuffer(own.as_buffer(), np.uint8), count=len(totals[2][-1])))
-    single, double = np.concatenate(totals[1]), np.concatenate(totals[2])
+    answers = list(zip(told["ngram"].to_pylist(), told["totals"], told["owned"]))
+    single = np.concatenate([unpack_integers(data, np.int64) for ngram, data, _ in answers if ngram == 1])
     distinct, n = summaries[1][:2]
     alone = np.where(single > 0, _expect(single, discounts(summaries[1][2:])) / (n + 1), unseen)
-    # One more event than was counted leaves something for new words after any context.
-    after = _expect(double, discounts(summaries[2][2:])) / (single[block.context] + 1)
-    seen = double > 0
-    log = np.log10(np.where(seen, after, alone[block.word]))
-    total = lambda x: np.add.reduceat(x[block.tokens], block.starts)
+    # Of each bigram its probability; those never seen have that of their word, without the back-off weight.
+    log, backs = np.empty(len(block.word)), np.empty(len(block.word), bool)
+    sums, factors, at = np.zeros((2, len(block.words))), discounts(summaries[2][2:]), 0
+    for data, own in [x[1:] for x in answers if x[0] == 2]:  # a bucket at a time takes little memory
+        double = unpack_integers(data, np.int64)
+        part = slice(at, at := at + len(double))
+        context, lower = block.context[part], alone[block.word[part]]
+        # One more event than was counted leaves something for new words after any context.
+        after = _expect(double, factors) / (single[context] + 1)
+        log[part] = np.log10(np.where(double > 0, after, lower))
+        backs[part] = (double == 0) & (single[context] > 0)
+        mine = (double > 0) & np.unpackbits(np.frombuffer(own.as_buffer(), np.uint8), count=len(double)).astype(bool)
+        for k, x in enumerate((after, lower)):
+            np.add.at(sums[k], context[mine], x[mine])
+    total = lambda x, at: np.add.reduceat(x[at], block.starts)
     refs = block.number * (1 << 24) + np.arange(len(block.sizes))
     texts = pa.table(
         {
             "ref": refs,
             "doc_id": row["docs"].values,
             "n_tokens": block.sizes,
-            "n_known": total((single > 0).astype(np.int64)),
-            "base_score": total(np.log10((single + 0.1) / (n + 0.1 * (distinct + 1)))),
-            "score": np.add.reduceat(log[block.pair], block.starts),
+            "n_known": total((single > 0).astype(np.int64), block.tokens),
+            "base_score": total(np.log10((single + 0.1) / (n + 0.1 * (distinct + 1))), block.tokens),
+            "score": total(log, block.pair),
         }
     )
-    back = np.flatnonzero(~seen[block.pair] & (single[block.context] > 0)[block.pair])
+    back = np.flatnonzero(backs[block.pair])
     contexts = block.words.view(np.int64)
     back_offs = pa.table({"ref": refs[np.searchsorted(block.starts, back, "right") - 1], "context": contexts[block.context[block.pair[back]]]})
-    mine = seen & np.concatenate(owned).astype(bool)
-    sums = [np.bincount(block.context[mine], weights=x[mine], minlength=len(contexts)) for x in (after, alone[block.word])]
     some = np.flatnonzero(sums[0])
     saved = pa.table({"context": contexts[some], "seen": sums[0][some], "lower": sums[1][some]})
     return pa.concat_tables([texts, back_offs, saved], promote_options="default").select([x.split()[0] for x in _PARTS.split(", ")])
@@ -216,7 +231,8 @@ def score_documents(docs: DataFrame, train: Column, buckets: int | None = None)
         parts.where("ref is null").groupBy("context").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower"))
         .select("context", (F.log10(1 - F.col("seen")) - F.log10(F.greatest(1 - F.col("lower"), F.lit(unseen)))).alias("weight"))
     )
-    backed = parts.where("ref is not null and context is not null").select("ref", "context").join(weights, "context").groupBy("ref").agg(F.sum("weight").alias("weight"))
+    backed = parts.where("ref is not null and context is not null").select("ref", "context")
+    backed = join_hot_keys(backed, weights, ["context"]).groupBy("ref").agg(F.sum("weight").alias("weight"))
     return parts.where("n_tokens is not null").drop("context", "seen", "lower").join(backed, "ref", "left").select(
         "doc_id", "n_tokens", "n_known", F.lit(words[1]).cast("long").alias("train_tokens"), "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score")
     )
