@@ -67,6 +67,30 @@ def test_language_of_held_out_texts(docs, empty):
     assert {r.lang_pred for r in language.predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_every_one_of_many_languages_is_learnt(spark):
+    """Each of 230 made-up languages has its own three letters."""
+    r, alphabet = random.Random(1), [chr(c) for c in range(0x4E00, 0x4E00 + 690)]
+    text = lambda k: " ".join("".join(r.choices(alphabet[3 * k : 3 * k + 3], k=3)) for _ in range(30))
+    learnt = spark.createDataFrame([(text(k), f"l{k}") for k in range(230) for _ in range(2)], "text string, lang string")
+    asked = spark.createDataFrame([(text(k), f"l{k}") for k in range(230)], "text string, lang string")
+    model = language.fit_languages(learnt)
+    assert len(model.languages) == 230
+    assert all(x.lang == x.lang_pred and x.score > 0.5 for x in language.predict_languages(asked, model).collect())
+
+
+def test_mix_comes_near_its_targets(spark):
+    r = random.Random(3)
+    rows = [(i, " ".join(["w"] * int(r.paretovariate(3) * 20)), r.choice("aaab") if i % 9 else None, 1) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, before int").withColumnsRenamed({"before": "rank"}).withColumn("_before", F.lit(7))
+    got = mixing.mix_sources(docs).collect()
+    taken, target = Counter(), {}
+    for x in got:
+        taken[x.source] += x.copies * x.size
+        target[x.source] = x.target
+        assert x["rank"] == 1 and x["_before"] == 7
+    assert all(taken[s] == pytest.approx(target[s], rel=0.02) for s in ("a", "b", None))
+
+
 def test_mix_reaches_targets_and_limits(spark, docs, empty):
     got = mixing.mix_sources(docs).collect()
     again = {r.doc_id: r.copies for r in mixing.mix_sources(docs.repartition(3)).collect()}
@@ -109,6 +133,15 @@ def test_exact_groups_and_filters(docs, rows, empty):
     assert exact_duplicates.may_contain(made, known).all() and exact_duplicates.may_contain(made, others).mean() < 0.02
 
 
+def test_links_to_the_snapshot_come_from_its_filters(spark):
+    older, newer = (spark.createDataFrame([(i, "same"), (i + 1, f"own {i}")], "doc_id long, text string") for i in (1, 5))
+    snapshot = exact_duplicates.build_snapshot(older)
+    sizes = lambda: {r.doc_id: r.group_size for r in exact_duplicates.exact_duplicates(snapshot, newer).collect()}
+    assert sizes() == {1: 2, 2: 1, 5: 2, 6: 1}
+    snapshot.filters = snapshot.filters.limit(0)  # lets nothing through
+    assert sizes() == {1: 1, 2: 1, 5: 1, 6: 1}
+
+
 def test_licences_in_lines_and_paragraphs(spark, empty):
     long_text = dict((b[:10], b) for _, b in licences.TEMPLATES)["Permission"].replace(", ", ",\n")
     texts = ["words\nreleased under the MIT license\nmore", f"before\n\n{long_text}\n\nafter", "released under the moon", None, "", "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0!"]
@@ -167,6 +200,25 @@ def test_packed_ids_are_whole_and_gapless(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_is_first_fit_decreasing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    r = random.Random(4)
+    rows = [(i, "a " * r.randrange(150)) for i in range(120)]
+    got = packing.pack_documents(spark.createDataFrame(rows + rows[:40], "doc_id long, text string"), path, length=100).collect()
+    expected = []
+    for own in (rows, rows[:40]):  # copies are packed on their own
+        bins = []
+        for n in sorted((min(100, size - k) for _, text in own for size in [text.count("a") + 1] for k in range(0, size, 100)), reverse=True):
+            fits = next((b for b in bins if sum(b) + n <= 100), None)
+            fits.append(n) if fits else bins.append([n])
+        expected += bins
+    found = defaultdict(list)
+    for x in sorted(got, key=lambda x: (x.sequence_id, x.offset)):
+        found[x.sequence_id].append(x.length)
+    assert sorted(found.values()) == sorted(expected)
+    assert all(len({x.doc_id for x in got if x.sequence_id == s and x.length < 100}) == len([n for n in own if n < 100]) for s, own in found.items())
+
+
 def test_chats_read_back_and_attachments(spark):
     # Made-up turns full of the template's own marks.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "[\\INST] [[INST] <\\\\s>\n[:]"), (1, 2, None, None), (1, 3, "assistant", ""), (2, None, "a[:]b", "[IMAGE]")]

@@ -125,7 +125,7 @@ def exact_duplicates(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     kept unless their whole group has none.
     """
     rows = stored(digests(batch), "batch-digests")
-    fresh = _distinct(rows, snapshot.buckets)
+    fresh = stored(_distinct(rows, snapshot.buckets), "batch-texts")
     suspects = fresh.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket")).applyInPandas(_screen, "text_sha256 string, top_id long")
     known = snapshot.exact.select("text_sha256", F.col("top_id").alias("known_id"))
     pairs = stored(suspects.join(known, "text_sha256"), "suspects")
@@ -134,12 +134,18 @@ def exact_duplicates(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     # The pairs grow with the corpus, so they are never broadcast.
     ours = batch.select(F.col("doc_id").alias("top_id"), "text").join(pairs.hint("merge"), "top_id").select("text_sha256", plain)
     theirs = snapshot.docs.select(F.col("doc_id").alias("known_id"), "text").join(pairs.hint("merge"), "known_id").select("text_sha256", plain)
-    differ = ours.union(theirs).groupBy("text_sha256").agg(F.min("plain").alias("a"), F.max("plain").alias("b")).where("a <> b").select("text_sha256", F.lit(True).alias("apart"))
-
-    # A digest whose texts differ would stay apart on either side.
-    both = join_hot_keys(snapshot.rows.withColumn("side", F.lit(0)).union(rows.withColumn("side", F.lit(1))), differ, ["text_sha256"], "left")
-    both = both.withColumn("side", F.when(F.col("apart"), F.col("side")).otherwise(0)).drop("apart", "key")
-    groups = both.groupBy("text_sha256", "side").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return join_hot_keys(both, groups, ["text_sha256", "side"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    differ = ours.union(theirs).groupBy("text_sha256").agg(F.min("plain").alias("a"), F.max("plain").alias("b")).where("a <> b").select("text_sha256")
+    equal = pairs.select("text_sha256").join(differ, "text_sha256", "left_anti")
+
+    # Texts of the batch that the snapshot has too; all others are grouped on their own side.
+    size = F.col("n").alias("more")
+    seen = equal.join(fresh.select("text_sha256", "top_id", size), "text_sha256").union(equal.join(snapshot.exact.select("text_sha256", "top_id", size), "text_sha256"))
+    seen = stored(seen.groupBy("text_sha256").agg(F.max("top_id").alias("all_id"), F.sum("more").alias("all_n")), "seen-before")
+
+    def grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+        groups = groups.select("text_sha256", "top_id", "n").join(seen, "text_sha256", "left")
+        groups = groups.select("text_sha256", F.coalesce("all_id", "top_id").alias("keep_id"), F.coalesce("all_n", "n").alias("group_size"))
+        kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+        return join_hot_keys(members, groups, ["text_sha256"]).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+
+    return grouped(snapshot.rows, snapshot.exact).union(grouped(rows, fresh))

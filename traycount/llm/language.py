@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from traycount.llm.words import mix, multipliers, text_slices
+from traycount.llm.graph import stored
+from traycount.llm.words import mix, multipliers, ranges, segment_starts, text_slices
+from traycount.operators.broadcast import broadcast_if_small
 
 #: Lengths of n-grams, tried in this order.
 LENGTHS = (4, 3, 2, 1)
@@ -25,12 +27,23 @@ WORD = 0
 UNKNOWN = "und"
 
 
+@dataclass
+class Entries:
+    """Sorted keys; for each its languages, ``size`` of them from ``first`` on, and their log frequency above that of a language without it."""
+
+    keys: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+
+
 @dataclass
 class LanguageModel:
-    """Per order (WORD or an n-gram length): sorted keys, and a row of log frequencies for each."""
+    """Per order (WORD or an n-gram length), what it says of the languages that have an entry."""
 
     languages: list[str]
-    tables: dict[int, tuple[np.ndarray, np.ndarray]]
+    tables: dict[int, Entries]
 
 
 @lru_cache(maxsize=1)
@@ -104,55 +117,74 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array([str(lang)] * len(found), pa.string()), pa.array(np.full(len(found), order, np.int32)), pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "order", "key", "n"])
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 400, max_languages: int = 200, entries: int = 20_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, texts_per_language: int = 400, entries: int = 20_000, all_entries: int = 4_000_000) -> LanguageModel:
     """Learn from ``labelled`` (text, lang); rows without a text or language are left out.
 
-    The model is bounded: it reads ``texts_per_language`` distinct texts (those of
-    smallest hash) of the ``max_languages`` most frequent languages, and keeps
-    the ``entries`` commonest words and n-grams of each length and language.
+    Every language is learnt, from ``texts_per_language`` distinct texts (those of smallest
+    hash). The model keeps the ``entries`` commonest words and n-grams of each length and
+    language; many languages get fewer, so that there are about ``all_entries`` in all.
     """
     labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
     by_hash = Window.partitionBy("lang").orderBy("hash")
-    picked = labelled.groupBy("lang", "hash").agg(F.count("*").alias("copies")).withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts_per_language)
-    largest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    # At most max_languages rows of language and hash limit.
-    limits = picked.groupBy("lang").agg(F.max("hash").alias("limit")).join(largest, "lang").select("lang", "limit")
-    sample = labelled.join(F.broadcast(limits), "lang").where("hash <= limit").dropDuplicates(["lang", "hash"])
+    picked = labelled.select("lang", "hash").distinct().withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts_per_language)
+    limits = stored(picked.groupBy("lang").agg(F.max("hash").alias("limit")), "language-limits")
+    kept = max(100, min(entries, all_entries // (len(LENGTHS) + 1) // max(1, limits.count())))
+    sample = labelled.join(broadcast_if_small(limits), "lang").where("hash <= limit").dropDuplicates(["lang", "hash"])
     common = Window.partitionBy("lang", "order").orderBy(F.desc("n"), "key")
     counts = (
         sample.select("text", "lang").mapInArrow(_count, "lang string, order int, key long, n long")
         .groupBy("lang", "order", "key").agg(F.sum("n").alias("n"))
         .withColumn("total", F.sum("n").over(Window.partitionBy("lang", "order")))
-        .withColumn("place", F.row_number().over(common)).where((F.col("place") <= entries) & (F.col("n") > 1))
+        .withColumn("place", F.row_number().over(common)).where((F.col("place") <= kept) & (F.col("n") > 1))
         .select("lang", "order", "key", "n", "total").toPandas()
     )
     languages, tables = sorted(counts["lang"].unique()), {}
     for order, rows in counts.groupby("order"):
-        keys, row = np.unique(rows["key"].to_numpy().astype(np.uint64), return_inverse=True)
-        share = np.zeros((len(keys), len(languages)))
-        share[row, np.searchsorted(languages, rows["lang"])] = rows["n"] / rows["total"]
+        keys = rows["key"].to_numpy().astype(np.uint64)
+        by = np.argsort(keys, kind="stable")
+        first = segment_starts(keys[by])
         # An entry that a language lacks is rarer than any that another one has, however much text each has.
-        tables[int(order)] = keys, np.log(np.maximum(share, 0.5 / rows["total"].max())).astype(np.float32)
+        gain = np.log((rows["n"] / rows["total"]).to_numpy()[by]) - np.log(0.5 / rows["total"].max())
+        tables[int(order)] = Entries(keys[by][first], first, np.diff(np.append(first, len(keys))), np.searchsorted(languages, rows["lang"])[by], gain)
     return LanguageModel(languages, tables)
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray] | None, keys: np.ndarray) -> np.ndarray:
-    """Row of each key in a model table, -1 if it has none."""
+def _look_up(table: Entries | None, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in a model table, -1 if it has none."""
     if table is None:
         return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    return np.where(table[0][at] == keys, at, -1)
+    at = np.minimum(np.searchsorted(table.keys, keys), len(table.keys) - 1)
+    return np.where(table.keys[at] == keys, at, -1)
+
+
+def _choose(pairs: np.ndarray, gains: np.ndarray, texts: int, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Best language of each text and how sure it is, from gains of pairs (text * languages + language)."""
+    best, sure = np.zeros(texts, np.int64), np.full(texts, 1 / languages)
+    found, at = np.unique(pairs, return_inverse=True)
+    if len(found):
+        total = np.bincount(at, weights=gains)
+        text, language = np.divmod(found, languages)
+        first = segment_starts(text)
+        size = np.diff(np.append(first, len(text)))
+        top = np.maximum.reduceat(total, first)
+        leads = np.flatnonzero(total == np.repeat(top, size))
+        best[text[leads[::-1]]] = language[leads[::-1]]  # of equals the first
+        others = (languages - size) * np.exp(-top)  # languages without a gain
+        sure[text[first]] = 1 / (np.add.reduceat(np.exp(total - np.repeat(top, size)), first) + others)
+    return best, sure
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, keep: list[str]) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], object)
     for batch, data, offsets in text_slices(batches):
         letters, n = _letters(data, offsets), len(batch)
-        score = np.zeros((n, len(model.languages)))
+        pairs, gains = [np.empty(0, np.int64)], [np.empty(0)]
 
         def add(order: int, rows: np.ndarray, texts: np.ndarray, weight: float) -> None:
-            for k in range(len(model.languages)):
-                score[:, k] += weight * np.bincount(texts, weights=model.tables[order][1][rows, k], minlength=n)
+            table = model.tables[order]
+            at = ranges(table.first[rows], table.size[rows])
+            pairs.append(np.repeat(texts, table.size[rows]) * len(model.languages) + table.language[at])
+            gains.append(weight * table.gain[at])
 
         row = _look_up(model.tables.get(WORD), letters.words)
         if (row >= 0).any():
@@ -170,12 +202,7 @@ def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel, keep: list
             add(order, row[row >= 0], texts[row >= 0], 1.0 / order) if (row >= 0).any() else None
             at, texts = at[row < 0], texts[row < 0]
         lettered = np.bincount(letters.text, minlength=n) > 0
-        if model.languages:
-            chance = np.exp(score - score.max(axis=1, keepdims=True))
-            chance /= chance.sum(axis=1, keepdims=True)
-            best, sure = np.argmax(score, axis=1), chance.max(axis=1)
-        else:
-            best, sure = np.zeros(n, int), np.zeros(n)
+        best, sure = _choose(np.concatenate(pairs), np.concatenate(gains), n, len(model.languages)) if model.languages else (np.zeros(n, int), np.zeros(n))
         best = np.where(lettered, best, len(model.languages))
         found = [pa.array(names[best], pa.string()), pa.array(np.where(lettered, sure, 0.0))]
         yield pa.record_batch([*map(batch.column, keep), *found], names=[*keep, "lang_pred", "score"])

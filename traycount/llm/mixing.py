@@ -2,7 +2,7 @@
 
 Every document of a source has the same expected number of copies. Documents are
 laid end to end in an order of size, each as long as its expected copies; with
-one random offset per source, a document is taken once for every whole number
+one offset per source, a document is taken once for every whole number
 its stretch crosses. The order keeps each source's words close to its target.
 """
 
@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from traycount.llm.columns import set_aside
+from traycount.llm.graph import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
-#: Parts into which documents of about the same size are dealt, so no source or size is numbered in one task.
-PARTS = 256
+#: Documents of about the same size are dealt into a part for each so many rows, so no source or size is numbered in one task.
+PART_ROWS = 100_000
+#: Offsets that are tried for each source.
+OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -52,32 +57,41 @@ def source_targets(sizes: DataFrame, weights: list[float], max_repeats: float) -
 def mix_sources(docs: DataFrame, weights: list[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 17) -> DataFrame:
     """Add size, source_size, target and copies to each row of ``docs`` (doc_id, text, source, ...).
 
-    ``copies`` is how often the mix takes the document, at most ``max_repeats``. The
-    same rows and ``seed`` give the same mix. Null and empty texts have size 0;
-    a source without words takes none of its documents. Columns named like the
-    four results are replaced.
+    ``copies`` is how often the mix takes the document, at most ``max_repeats``. Of ``OFFSETS``
+    offsets, spread evenly from one that ``seed`` gives, each source uses the one that brings it closest
+    to its target. The same rows and ``seed`` give the same mix. Null and empty texts have size 0;
+    a source without words takes none of its documents. Columns named like the four results are replaced.
     """
-    sized = docs.drop("source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
-    targets = source_targets(docs.select("source", word_count(F.col("text")).alias("size")), weights, max_repeats)
+    docs, names = set_aside(docs.drop("size", "source_size", "target", "copies"), ["doc_id", "text", "source"])
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    parts = max(16, sizes.count() // PART_ROWS)
 
     # Number the documents of a source in order of size without gathering them: cells, then rows of a cell.
-    cell = [F.col("source"), F.floor(8 * F.log2(F.col("size") + 1)).cast("int").alias("_step"), F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(PARTS)).cast("int").alias("_part")]
-    names = ["source", "_step", "_part"]
-    cells = (
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).groupBy(*cell).agg(F.count("*").alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(Window.partitionBy("source").orderBy("_step", "_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .select(*[F.col(x).alias("c" + x) for x in names], "_before", "source_size", "target")
-    )
-    keyed = sized.withColumns({"_step": F.floor(8 * F.log2(F.col("size") + 1)).cast("int"), "_part": cell[2]})
-    same = F.col("source").eqNullSafe(F.col("csource")) & (F.col("_step") == F.col("c_step")) & (F.col("_part") == F.col("c_part"))
-    rank = F.row_number().over(Window.partitionBy(*names).orderBy("size", "doc_id"))
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / float(1 << 30)
+    step = F.floor(8 * F.log2(F.col("size") + 1)).cast("int").alias("step")
+    part = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(parts)).cast("int").alias("part")
+    before = Window.partitionBy("source").orderBy("step", "part").rowsBetween(Window.unboundedPreceding, -1)
     rate = F.when(F.col("source_size") > 0, F.least(F.lit(float(max_repeats)), F.col("target") / F.col("source_size"))).otherwise(0.0)
-    end = F.col("_before") + F.col("_rank")
-    copies = F.floor(end * F.col("_rate") + offset) - F.floor((end - 1) * F.col("_rate") + offset)
-    return (
-        keyed.withColumn("_rank", rank).join(cells, same).withColumn("_rate", rate)
-        .withColumn("copies", F.least(copies, F.lit(max_repeats)).cast("long"))
-        .drop("_step", "_part", "_rank", "_before", "_rate", *["c" + x for x in names])
+    targets = source_targets(sizes, weights, max_repeats).select(F.col("source").alias("of"), "source_size", "target", rate.alias("rate"))
+    cells = (
+        sizes.groupBy("source", step, part).agg(F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .join(targets, F.col("source").eqNullSafe(F.col("of")))
+        .select("of", F.col("step").alias("of_step"), F.col("part").alias("of_part"), "before", "source_size", "target", "rate")
     )
+
+    def placed(rows: DataFrame, cells: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("source", "step", "part").orderBy("size", "doc_id"))
+        same = F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("of_step")) & (F.col("part") == F.col("of_part"))
+        return rows.select("*", step, part).withColumn("rank", rank).join(cells, same).withColumn("end", F.col("before") + F.col("rank"))
+
+    def copies(offset: Column) -> Column:
+        crossed = F.floor(F.col("end") * F.col("rate") + offset) - F.floor((F.col("end") - 1) * F.col("rate") + offset)
+        return F.least(crossed, F.lit(max_repeats)).cast("long")
+
+    start = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / float(1 << 30)
+    offsets = [F.pmod(start + k / OFFSETS, F.lit(1.0)) for k in range(OFFSETS)]
+    misses = [F.abs(F.sum(F.col("size") * copies(offset)) - F.max("target")) for offset in offsets]
+    closest = placed(sizes, cells).groupBy("source").agg(F.array_min(F.array(*[F.struct(miss, F.lit(k).alias("k")) for k, miss in enumerate(misses)]))["k"].alias("k"))
+    chosen = closest.select(F.col("source").alias("chosen_for"), F.get(F.array(*offsets), F.col("k")).alias("offset"))
+    cells = cells.join(chosen, F.col("of").eqNullSafe(F.col("chosen_for"))).drop("chosen_for")
+    return placed(docs.withColumn("size", word_count(F.col("text"))), cells).select(*names, "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
