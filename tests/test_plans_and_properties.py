@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from traycount import jobs
 from traycount.operators.first_match import first_per_key
-from traycount.plans import attendance, audit, notices, sales
+from traycount.plans import attendance, audit, sales
 from traycount.sources.tables import Tables
 
 BATCH_JOBS = [
@@ -93,11 +93,9 @@ def test_routing_expansion_is_bounded_by_name_length(spark):
     from traycount.operators.substring_match import name_substrings
 
     df = spark.createDataFrame([("Oak Hill Academy",), ("aaaa",)], "school_name string")
-    counts = {r.school_name: r["count"] for r in name_substrings(df, "school_name").groupBy("school_name").count().collect()}
-    assert counts["aaaa"] == 5  # '', a, aa, aaa, aaaa
-    n = len("Oak Hill Academy")
-    assert counts["Oak Hill Academy"] <= n * (n + 1) // 2 + 1
-    assert notices.campus_contacts is not None
+    names = name_substrings(df, "school_name", [2, 4, 30]).groupBy("school_name").count()
+    # Of 'Oak Hill Academy', 15 substrings have two characters and 13 have four; none is repeated.
+    assert {r.school_name: r["count"] for r in names.collect()} == {"aaaa": 2, "Oak Hill Academy": 28}
 
 
 def test_hot_sale_is_combined_before_the_shuffle(spark):
