@@ -23,14 +23,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from traycount.llm.graph import stored
-from traycount.llm.words import mix, pack_integers, segment_starts, text_slices, unpack_integers
+from traycount.llm.words import compress_integers, expand_integers, mix, segment_starts, text_slices
 
 #: How a byte-level vocabulary splits text before it joins bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,14 +123,6 @@ def _align(texts: list[str], sides: tuple[_Side, _Side]) -> tuple[list[np.ndarra
     return counts, links, text_of, groups
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(pack_integers(values), 1)
-
-
-def _unpacked(data: bytes, kind: type = np.uint64) -> np.ndarray:
-    return unpack_integers(zstandard.decompress(data), kind)
-
-
 def _runs(links: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """By bucket: its distinct pairs in order, how often each is linked, and a record for each link (pair's place, document)."""
     links = np.sort(links)
@@ -159,7 +150,7 @@ def _encode(batches: Iterable[pa.RecordBatch], byte_level: str, pieces: str, buc
         for bucket, pairs, counts, records in _runs(np.concatenate(held), buckets):
             scale = (records >> _DOC) * np.uint64(docs) + (records & np.uint64((1 << DOC_BITS) - 1))
             # Steps between sorted numbers are smaller than the numbers.
-            row = {"block": number, "docs": docs, "bucket": bucket, "pairs": _packed(np.diff(pairs, prepend=np.uint64(0))), "counts": _packed(counts.astype(np.uint32)), "records": _packed(np.diff(scale, prepend=np.uint64(0)))}
+            row = {"block": number, "docs": docs, "bucket": bucket, "pairs": compress_integers(np.diff(pairs, prepend=np.uint64(0))), "counts": compress_integers(counts.astype(np.uint32)), "records": compress_integers(np.diff(scale, prepend=np.uint64(0)))}
             yield _rows(_ENCODED, row)
 
     for batch, data, offsets in text_slices(batches):
@@ -196,8 +187,8 @@ def _sorted_run(pairs: np.ndarray, counts: np.ndarray, run: int) -> Iterator[tup
 
 def _merge(runs: pa.Table) -> pa.Table:
     """Total of each pair for every run of one bucket, and for each of the second tokenizer's ids its highest total here."""
-    pairs = [np.cumsum(_unpacked(x.as_buffer()), dtype=np.uint64) for x in runs["pairs"]]
-    counts = [_unpacked(x.as_buffer(), np.uint32) for x in runs["counts"]]
+    pairs = [np.cumsum(expand_integers(x, np.uint64), dtype=np.uint64) for x in runs["pairs"]]
+    counts = [expand_integers(x, np.uint32) for x in runs["counts"]]
     totals = [array("Q") for _ in pairs]
     most: dict[int, int] = {}
     merged = heapq.merge(*[_sorted_run(p, n, k) for k, (p, n) in enumerate(zip(pairs, counts))])
@@ -209,7 +200,7 @@ def _merge(runs: pa.Table) -> pa.Table:
         side = pair >> ID_BITS
         if total > most.get(side, 0):
             most[side] = total
-    answers = _columns(_MERGED, block=runs["block"].combine_chunks(), bucket=runs["bucket"].combine_chunks(), totals=[_packed(np.frombuffer(x, np.uint64)) for x in totals])
+    answers = _columns(_MERGED, block=runs["block"].combine_chunks(), bucket=runs["bucket"].combine_chunks(), totals=[compress_integers(np.frombuffer(x, np.uint64)) for x in totals])
     own = _rows(_MERGED, {"ids": np.array([*most.keys()], np.int64).tobytes(), "most": np.array([*most.values()], np.int64).tobytes()})
     return pa.Table.from_batches([answers, own])
 
@@ -228,9 +219,9 @@ def _sum_up(runs: pa.Table, answers: pa.Table, most: np.ndarray) -> pa.Table:
     told = dict(zip(answers["bucket"].to_pylist(), answers["totals"]))
     best, sums = np.zeros(docs, np.int64), np.zeros(docs, np.int64)
     for bucket, pairs, records in zip(runs["bucket"].to_pylist(), runs["pairs"], runs["records"]):
-        total = _unpacked(told[bucket].as_buffer()).astype(np.int64)
-        side = (np.cumsum(_unpacked(pairs.as_buffer()), dtype=np.uint64) >> _ID).astype(np.int64)
-        place, doc = np.divmod(np.cumsum(_unpacked(records.as_buffer()), dtype=np.uint64).astype(np.int64), docs)
+        total = expand_integers(told[bucket], np.uint64).astype(np.int64)
+        side = (np.cumsum(expand_integers(pairs, np.uint64), dtype=np.uint64) >> _ID).astype(np.int64)
+        place, doc = np.divmod(np.cumsum(expand_integers(records, np.uint64), dtype=np.uint64).astype(np.int64), docs)
         best += np.bincount(doc, weights=(total == most[side])[place], minlength=docs).astype(np.int64)
         np.add.at(sums, doc, total[place])
     return pa.Table.from_batches([_columns(_SUMS, ref=(block << DOC_BITS) + np.arange(docs), n_best=best, count_sum=sums)])

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traycount.llm.graph import stored
-from traycount.llm.words import find_words, mix, multipliers, pack_integers, segment_starts, text_slices, unpack_integers
+from traycount.llm.words import compress_integers, expand_integers, find_words, mix, multipliers, segment_starts, text_slices
 from traycount.operators.hot_keys import join_hot_keys
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Highest count that is discounted.
 DISCOUNTED = 5
 #: Key of the end of a text, which is also the context of the next text's first word.
@@ -48,7 +48,7 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.empty(len(words), np.uint32)
         rank[order] = np.arange(len(words), dtype=np.uint32)
         docs = pa.concat_arrays([x[3] for x in held])
-        row = [pack_integers(sizes.astype(np.uint32)), train.tobytes(), words[order].tobytes(), pack_integers(rank[at])]
+        row = [compress_integers(sizes.astype(np.uint32)), train.tobytes(), words[order].tobytes(), compress_integers(rank[at])]
         return pa.record_batch(
             [pa.array([(part << 16) + number]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs), *[pa.array([x], pa.binary()) for x in row]],
             names=["block", "docs", "sizes", "train", "words", "tokens"],
@@ -73,13 +73,13 @@ class _Block:
 
     def __init__(self, row: dict[str, pa.Scalar]):
         self.number = row["block"].as_py()
-        self.sizes = unpack_integers(row["sizes"], np.uint32).astype(np.int64)
+        self.sizes = expand_integers(row["sizes"], np.uint32).astype(np.int64)
         self.starts = np.concatenate(([0], np.cumsum(self.sizes)[:-1]))
         words = np.frombuffer(row["words"].as_buffer(), np.uint64)
         order = np.argsort(words)
         rank = np.empty(len(words), np.int32)
         rank[order] = np.arange(len(words), dtype=np.int32)
-        self.words, self.tokens = words[order], rank[unpack_integers(row["tokens"], np.uint32)]
+        self.words, self.tokens = words[order], rank[expand_integers(row["tokens"], np.uint32)]
         before = np.empty_like(self.tokens)
         before[1:] = self.tokens[:-1]
         before[self.starts] = np.searchsorted(self.words, END)
@@ -114,16 +114,16 @@ def _ask(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
                     own = slice(edges[b], edges[b + 1])
                     # Steps between sorted keys are smaller than the keys.
                     steps = np.diff(keys[own], prepend=np.uint64(0))
-                    yield pa.record_batch([pa.array([ngram], pa.int32()), pa.array([b], pa.int32()), pa.array([block.number]), pa.array([pack_integers(steps)]), pa.array([pack_integers(counts[own])])], names=["ngram", "bucket", "block", "keys", "counts"])
+                    yield pa.record_batch([pa.array([ngram], pa.int32()), pa.array([b], pa.int32()), pa.array([block.number]), pa.array([compress_integers(steps)]), pa.array([compress_integers(counts[own])])], names=["ngram", "bucket", "block", "keys", "counts"])
 
 
 def _tell(asked: pa.Table) -> pa.Table:
     """Totals of one bucket of the count table for every block that asked, and how many n-grams have which count."""
     asked = asked.sort_by("block").combine_chunks()
-    keys = [np.cumsum(unpack_integers(x, np.uint64), dtype=np.uint64) for x in asked["keys"]]
+    keys = [np.cumsum(expand_integers(x, np.uint64), dtype=np.uint64) for x in asked["keys"]]
     cuts = np.cumsum([len(x) for x in keys])[:-1]
     found, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(at, weights=np.concatenate([unpack_integers(x, np.uint32) for x in asked["counts"]]), minlength=len(found)).astype(np.int64)
+    totals = np.bincount(at, weights=np.concatenate([expand_integers(x, np.uint32) for x in asked["counts"]]), minlength=len(found)).astype(np.int64)
     owned = np.zeros(len(at), np.uint8)
     owned[first] = 1  # by one of the blocks that hold it
     summary = [int((totals > 0).sum()), int(totals.sum()), *(int((totals == r).sum()) for r in range(1, DISCOUNTED + 2))]
@@ -132,7 +132,7 @@ def _tell(asked: pa.Table) -> pa.Table:
             "ngram": asked["ngram"],
             "bucket": asked["bucket"],
             "block": asked["block"],
-            "totals": pa.array([pack_integers(x) for x in np.split(totals[at], cuts)], pa.binary()),
+            "totals": pa.array([compress_integers(x) for x in np.split(totals[at], cuts)], pa.binary()),
             "owned": pa.array([np.packbits(x).tobytes() for x in np.split(owned, cuts)], pa.binary()),
             "summary": pa.array([summary] + [None] * (len(keys) - 1), pa.list_(pa.int64())),
         }
@@ -167,14 +167,14 @@ def _evaluate(block_rows: pa.Table, told: pa.Table, summaries: dict[int, list[in
     del block.pairs, block.train
     told = told.sort_by([("ngram", "ascending"), ("bucket", "ascending")])
     answers = list(zip(told["ngram"].to_pylist(), told["totals"], told["owned"]))
-    single = np.concatenate([unpack_integers(data, np.int64) for ngram, data, _ in answers if ngram == 1])
+    single = np.concatenate([expand_integers(data, np.int64) for ngram, data, _ in answers if ngram == 1])
     distinct, n = summaries[1][:2]
     alone = np.where(single > 0, _expect(single, discounts(summaries[1][2:])) / (n + 1), unseen)
     # Of each bigram its probability; those never seen have that of their word, without the back-off weight.
     log, backs = np.empty(len(block.word)), np.empty(len(block.word), bool)
     sums, factors, at = np.zeros((2, len(block.words))), discounts(summaries[2][2:]), 0
     for data, own in [x[1:] for x in answers if x[0] == 2]:  # a bucket at a time takes little memory
-        double = unpack_integers(data, np.int64)
+        double = expand_integers(data, np.int64)
         part = slice(at, at := at + len(double))
         context, lower = block.context[part], alone[block.word[part]]
         # One more event than was counted leaves something for new words after any context.

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 #: Rows and bytes of text handled at once; arrays take some 100 bytes for each byte of text. A longer text is handled alone.
 SLICE_ROWS, SLICE_BYTES = 4096, 1 << 20
@@ -141,6 +142,16 @@ def pack_integers(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
+def compress_integers(values: np.ndarray) -> bytes:
+    """``pack_integers``, compressed here, so that rows stay small wherever they are held."""
+    return zstandard.compress(pack_integers(values), 1)
+
+
+def expand_integers(data: pa.Scalar, kind: type) -> np.ndarray:
+    """The integers that ``compress_integers`` was given."""
+    return unpack_integers(zstandard.decompress(data.as_buffer()), kind)
+
+
 def unpack_integers(data: bytes | pa.Scalar, kind: type) -> np.ndarray:
     """The integers that ``pack_integers`` was given."""
     raw = np.frombuffer(data.as_buffer() if isinstance(data, pa.Scalar) else data, np.uint8)
