@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from traycount.plans import access
 from traycount.plans import attendance as att
 from traycount.plans import audit
+from traycount.plans import contacts
 from traycount.plans import history
 from traycount.plans import notices
 from traycount.plans import reimbursement
 from traycount.plans import sales
+from traycount.plans import serving
 from traycount.plans.loads import feed_load_report as _load_report
 from traycount.session import new_run_folder
 from traycount.sources.files import read_feed_files, read_text_table
@@ -175,6 +177,18 @@ def claim_notices(
     return result
 
 
+def misspelt_campus_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cafeteria managers suggested for schools whose campus the roster spells differently."""
+    t = Tables(spark, tables_dir)
+    return contacts.misspelt_campus_contacts(_attendance(t), t.staff_roster)
+
+
+def staff_at_notice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held each school's cafeteria manager job when its notices went out."""
+    t = Tables(spark, tables_dir)
+    return contacts.staff_at_notice(t.notice_log, history.staff_history(t.staff_roster))
+
+
 def notice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each school's notice beside that of the weekly run before."""
     return history.notice_history(Tables(spark, tables_dir).notice_log)
@@ -248,6 +262,12 @@ def reimbursement_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reimbursement.reimbursement_amounts(_extract(t, SEMESTER_START, SEMESTER_END), t.reimbursement_rates)
 
 
+def reimbursement_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meals and cents per campus, region, state and in all, by month and for the whole period."""
+    t = Tables(spark, tables_dir)
+    return reimbursement.reimbursement_subtotals(_extract(t, SEMESTER_START, SEMESTER_END), t.reimbursement_rates)
+
+
 def late_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meals and cents that arrived after their month had ended, beside those that were there in time."""
     t = Tables(spark, tables_dir)
@@ -255,6 +275,17 @@ def late_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reimbursement.late_sales_restatement(extract, t.bulk_sales, t.person_sales, t.reimbursement_rates)
 
 
+def serving_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end and pace of each school's meal services."""
+    return serving.serving_periods(Tables(spark, tables_dir).person_sales)
+
+
+def meals_to_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meals that each campus can expect to serve in the week after the last sale."""
+    days = serving.daily_meals(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
+    return serving.meals_to_prepare(write_parquet(days, new_run_folder(spark, "daily_meals")))
+
+
 def menu_item_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu items by student meals served, per region and meal type."""
     return sales.menu_item_ranking(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))

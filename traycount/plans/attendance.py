@@ -62,6 +62,13 @@ def tag_members(
     return parsed.withColumn("_prefix", F.when(F.col("feed") == split_feed, prefix))
 
 
+def reported_days(feed: DataFrame) -> DataFrame:
+    """School, day and arrival of each feed row; folded members have the name of the school they are folded into."""
+    prefix = F.when(F.col("feed") == SPLIT_FEED, _member_prefix(F.col("school_name"), MEMBER_SUFFIXES))
+    school = F.coalesce(F.concat(prefix, F.lit(MERGED_SUFFIX)), "school_name")
+    return feed.select(school.alias("school_name"), parse_date("att_date", FEED_DATE_FORMATS).alias("att_date"), "loaded_at")
+
+
 def fold_members(members: DataFrame, split_feed: str = SPLIT_FEED, merged_suffix: str = MERGED_SUFFIX) -> DataFrame:
     """One row per name prefix and date: sums (missing values add 0), smallest ``line_no``."""
     return (

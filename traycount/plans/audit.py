@@ -210,7 +210,7 @@ FROM issues GROUP BY region, week_start"""
 def _spelling(name: str) -> Column:
     """A school name without the differences people make when typing it."""
     words = F.regexp_replace(F.trim(F.lower(name)), " +", " ")
-    return F.regexp_replace(words, "college prep$", "college preparatory")
+    return F.regexp_replace(words, r"college prep\z", "college preparatory")
 
 
 def school_name_repairs(claims: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -230,13 +230,13 @@ def school_name_repairs(claims: DataFrame, attendance: DataFrame) -> DataFrame:
     )
 
 
-SCHOOL_NAME_REPAIRS_SQL = f"""
+SCHOOL_NAME_REPAIRS_SQL = rf"""
 WITH {AUDIT_CTES},
 known AS (SELECT school_name, count(*) AS n FROM prepared WHERE school_name IS NOT NULL GROUP BY school_name),
 claimed AS (SELECT school_name AS claim_name, count(*) AS claim_rows FROM keyed_claims WHERE school_name IS NOT NULL GROUP BY ALL)
 SELECT claim_name, k.school_name, k.n, claim_rows FROM claimed c JOIN known k
-  ON regexp_replace(regexp_replace(trim(lower(claim_name)), ' +', ' ', 'g'), 'college prep$', 'college preparatory')
-   = regexp_replace(regexp_replace(trim(lower(k.school_name)), ' +', ' ', 'g'), 'college prep$', 'college preparatory')
+  ON regexp_replace(regexp_replace(trim(lower(claim_name)), ' +', ' ', 'g'), 'college prep\z', 'college preparatory')
+   = regexp_replace(regexp_replace(trim(lower(k.school_name)), ' +', ' ', 'g'), 'college prep\z', 'college preparatory')
 WHERE claim_name NOT IN (SELECT school_name FROM known)
 QUALIFY row_number() OVER (PARTITION BY claim_name ORDER BY k.n DESC, k.school_name) = 1"""
 

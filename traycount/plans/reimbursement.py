@@ -81,3 +81,28 @@ def late_sales_restatement(extract: DataFrame, bulk_sales: DataFrame, person_sal
         _sum(amount, ~F.col("late") & (tier > 0)).alias("filed_amount"),
         _sum(amount, F.col("late") & (tier > 0)).alias("late_amount"),
     )
+
+
+def reimbursement_subtotals(extract: DataFrame, rates: DataFrame) -> DataFrame:
+    """Meals, cents and unpriced meals per campus, region, state and in all, by month and for all months.
+
+    ``level`` names what a row totals; places finer than that are null, and so is the month of a
+    row for all months. A campus that is null in the data is a group of its own.
+    """
+    places = ["state", "region", "campus"]
+    levels = {"all": 0, "state": 1, "region": 2, "campus": 3}
+    counts = priced_counts(extract, rates, by=["campus"]).withColumn("sale_month", F.trunc("sale_date", "month"))
+    amount, tier = F.col("meals") * F.col("rate_cents"), F.col("tier")
+    sums = [
+        _sum(F.col("meals"), tier == 0).alias("meal_count"),
+        _sum(amount, tier > 0).alias("total_amount"),
+        _sum(F.col("meals"), (tier > 0) & F.col("rate_cents").isNull()).alias("unpriced_count"),
+    ]
+    # The finest groups are small enough to be added up eight ways.
+    finest = counts.groupBy(*places, "sale_month").agg(*sums)
+    sets = [[*places[:n], *month] for n in levels.values() for month in ([], ["sale_month"])]
+    depth = 3 - F.grouping("state") - F.grouping("region") - F.grouping("campus")
+    level = F.element_at(F.array(*map(F.lit, levels)), (depth + 1).cast("int"))
+    totals = [F.sum(c).alias(c) for c in ("meal_count", "total_amount", "unpriced_count")]
+    report = finest.groupingSets(sets, *places, "sale_month").agg(level.alias("level"), *totals)
+    return report.where("meal_count is not null").select("level", *places, "sale_month", "meal_count", "total_amount", "unpriced_count")
