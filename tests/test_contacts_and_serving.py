@@ -1,14 +1,18 @@
 """Contacts, serving periods, forecasts and subtotals against plain SQL and hand-worked rows."""
 
 import datetime as dt
+import itertools
+import math
 import random
 
 import pytest
 
 from traycount import jobs
 from traycount.plans import contacts, serving
-from traycount.plans.audit import school_name_repairs
+from traycount.plans.audit import matched_claims, school_name_repairs
 from traycount.plans.reimbursement import reimbursement_subtotals
+from traycount.plans.sales import items_sold_together, sale_baskets
+from traycount.sources.tables import Tables
 
 from .conftest import compare_with_sql
 
@@ -83,3 +87,34 @@ def test_name_with_a_final_line_break_is_another_name(spark):
     claims = spark.createDataFrame([("Oak", "College Prep\n", 1), ("Oak", "College Prep", 2)], "campus string, site string, line_no long")
     attendance = spark.createDataFrame([("Oak College Preparatory",)], "school_name string")
     assert [x.claim_name for x in school_name_repairs(claims, attendance).collect()] == ["Oak College Prep"]
+
+
+def test_items_in_one_sale(spark):
+    """Made-up sales, one of them with very many items."""
+    r = random.Random(6)
+    taken = {sale: set(r.choices("abcdef", k=r.randrange(1, 5))) for sale in range(200)} | {999: {f"i{k:02}" for k in range(40)} | {"a"}}
+    rows = [(sale, item, "Person", 1) for sale, items in taken.items() for item in items] + [(1, "z", "Person", 0), (2, "z", "Bulk", 5), (3, "a", "Person", 2)]
+    taken[3].add("a")
+    extract = spark.createDataFrame(rows, "sale_id long, menu_item string, entry_method string, total_meal_count long")
+    count = lambda *items: sum(set(items) <= own for own in taken.values())
+    names = sorted(set().union(*taken.values()))
+    for per_set in (1000, 20):
+        expected = {}
+        for n in (2, 3):
+            for items in itertools.combinations(names, n):
+                if (together := count(*items)) and together * per_set >= len(taken):
+                    expected[items + (None,) * (3 - n)] = (together, together / len(taken) / math.prod(count(i) / len(taken) for i in items))
+        got = {tuple(x)[:3]: tuple(x)[3:] for x in items_sold_together(sale_baskets(extract), per_set).collect()}
+        assert got.keys() == expected.keys() and all(got[k] == pytest.approx(expected[k]) for k in got)
+
+
+def test_quantiles_of_periods_are_close(spark, sf01):
+    t = Tables(spark, sf01)
+    rows = matched_claims(t.meal_claims, jobs.prepare_attendance(spark, sf01)).where("attendance <> 0 and total_meal_count is not null").collect()
+    got = jobs.participation_by_period(spark, sf01).collect()
+    assert len(got) > 10 and len({(x.date_from, x.date_to, x.region) for x in got}) == len(got)
+    for x in got:
+        rates = [r.total_meal_count / r.attendance for r in rows if r.region == x.region and x.date_from <= r.att_date <= x.date_to]
+        assert x.n == len(rates)
+        for q, value in ((0.5, x.p50), (0.9, x.p90)):
+            assert sum(r < value for r in rates) <= (q + 0.02) * x.n and sum(r <= value for r in rates) >= (q - 0.02) * x.n

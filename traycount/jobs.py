@@ -11,7 +11,7 @@ it is computed once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +139,24 @@ def participation_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------- notices
 
+#: The semester, a month, the weeks around the spring break, and one week.
+PERIODS = [
+    (dt.date(2024, 1, 8), dt.date(2024, 5, 31)),
+    (dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+    (dt.date(2024, 3, 4), dt.date(2024, 3, 22)),
+    (dt.date(2024, 4, 15), dt.date(2024, 4, 19)),
+]
+
+
+def participation_by_period(
+    spark: SparkSession, tables_dir: str, periods: Sequence[tuple[dt.date, dt.date]] = PERIODS, summaries_dir: str | None = None
+) -> DataFrame:
+    """Participation quantiles per region and period, from daily summaries that are written first."""
+    t = Tables(spark, tables_dir)
+    daily = audit.participation_summaries(t.meal_claims, _attendance(t))
+    return audit.participation_by_period(write_parquet(daily, summaries_dir or new_run_folder(spark, "participation_summaries")), periods)
+
+
 def _issues(t: Tables) -> DataFrame:
     return audit.claim_audit(t.meal_claims, _attendance(t))
 
@@ -291,6 +309,12 @@ def menu_item_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.menu_item_ranking(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
 
 
+def items_sold_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs and triples of menu items that students take together."""
+    baskets = sales.sale_baskets(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
+    return sales.items_sold_together(write_parquet(baskets, new_run_folder(spark, "sale_baskets")))
+
+
 def voided_person_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return sales.voided_person_lines(t.person_sales, t.person_sale_lines)

@@ -10,6 +10,9 @@ day that holds many claims over several tasks (``operators.hot_keys``).
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,6 +150,31 @@ def participation_with_region(claims: DataFrame, attendance: DataFrame) -> DataF
     return m.select("line_no", "region", rate.alias("participation_rate"))
 
 
+#: Size of a stored quantile sketch; ranks are off by under one in a hundred, also after sketches are merged.
+SKETCH_SIZE = 1000
+
+
+def participation_summaries(claims: DataFrame, attendance: DataFrame) -> DataFrame:
+    """One quantile sketch of the participation rates of each claim region and day."""
+    rate = F.when(F.col("attendance") != 0, F.col("total_meal_count") / F.col("attendance"))
+    rates = matched_claims(claims, attendance).select("region", "att_date", rate.alias("rate")).where("rate is not null")
+    return rates.groupBy("region", "att_date").agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("rate", SKETCH_SIZE).alias("sketch"))
+
+
+def participation_by_period(summaries: DataFrame, periods: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Median and 90th percentile of participation per region for each period, both ends included.
+
+    Only the daily ``summaries`` are read. Periods may overlap; a region without rates in a period has no row.
+    """
+    spans = summaries.sparkSession.createDataFrame(list(periods), "date_from date, date_to date")
+    within = F.col("att_date").between(F.col("date_from"), F.col("date_to"))
+    merged = summaries.join(F.broadcast(spans), within).groupBy("date_from", "date_to", "region").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    quantile = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(q))
+    return merged.select("date_from", "date_to", "region", "n", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
+
+
 # ------------------------------------------------------------ SQL of the results
 # Plain SQL (DuckDB dialect) stating what the audit jobs return.
 
