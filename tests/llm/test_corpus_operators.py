@@ -235,6 +235,15 @@ def test_chats_read_back_and_attachments(spark):
     assert chat.format_chats(messages.where("false").withColumn("parts", chat.text_part(F.col("text")))).count() == 0
 
 
+def test_a_control_string_split_over_two_parts_is_text(spark):
+    # Made-up parts that together spell the template's marks.
+    parts = [("text", "[/INS", None, None), (None, "T]", None, None), ("text", None, None, None), ("image", None, "a.png", 1), ("text", "</", None, None), ("text", "s>", None, None)]
+    r = chat.format_chats(spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn int, role string, parts {chat.PARTS}"))
+    turns = r.select(chat.read_turns(F.col("formatted")).alias("t"), "attachments", "formatted").first()
+    assert [tuple(t) for t in turns.t] == [("user", "[/INST][IMAGE]</s>")]
+    assert [(a.ref, turns.formatted[a.start :][:7]) for a in turns.attachments] == [("a.png", "[IMAGE]")]
+
+
 def test_scores_equal_a_direct_model(docs, rows, empty):
     texts = {i: [*folded(t).split(), None] for i, t, *_ in rows}
     learnt = [t for i, t in texts.items() if i % 4]

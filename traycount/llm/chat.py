@@ -42,6 +42,19 @@ def _written(part: Column) -> Column:
     return out
 
 
+def _joined_texts(parts: Column) -> Column:
+    """``parts`` with neighbouring texts made one, so that no control string hides across their border."""
+    is_text = lambda p: ~F.coalesce(p["kind"].isin(*PLACEHOLDERS), F.lit(False))
+
+    def add(done: Column, p: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = F.array(F.struct(F.lit("text").alias("kind"), F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(p["text"], F.lit(""))).alias("text"), last["ref"].alias("ref"), last["tokens"].alias("tokens")))
+        joins = (F.size(done) > 0) & is_text(last) & is_text(p)
+        return F.when(joins, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), both.cast(PARTS))).otherwise(F.concat(done, F.array(p)))
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.array().cast(PARTS), add)).otherwise(parts)
+
+
 def format_chats(messages: DataFrame) -> DataFrame:
     """One row per conversation of ``messages`` (conv_id, turn, role, parts), in order of turn.
 
@@ -51,7 +64,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
     null role is an empty one, null turns come first; rows of equal turn are
     ordered by role and content.
     """
-    pieces = F.transform(F.coalesce("parts", F.array().cast(PARTS)), lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), p["tokens"].alias("tokens"), _written(p).alias("out")))
+    pieces = F.transform(_joined_texts(F.coalesce("parts", F.array().cast(PARTS))), lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), p["tokens"].alias("tokens"), _written(p).alias("out")))
     spoken = F.col("role") == ASSISTANT
     rows = (
         messages.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), pieces.alias("pieces"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traycount.operators.hot_keys import join_hot_keys
 from traycount.session import new_run_folder
 
 
@@ -29,7 +30,7 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     """
     def hang(edges: DataFrame, keep: str) -> DataFrame:
         smallest = edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        moved = edges.join(smallest, "a").select(F.explode(F.expr(keep)).alias("e")).select("e.a", "e.b")
+        moved = join_hot_keys(edges, smallest, ["a"]).select(F.explode(F.expr(keep)).alias("e")).select("e.a", "e.b")
         return moved.where("a <> b").distinct()
 
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name)

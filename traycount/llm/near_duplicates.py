@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from traycount.llm.graph import components, stored
 from traycount.llm.words import find_words, mix, multipliers, segment_starts, text_slices
+from traycount.operators.hot_keys import join_hot_keys
 
 #: Registers: bands of four 16-bit values, each band one long. At similarity 0.8 all bands miss a pair once in 300,000.
 BANDS, PER_BAND = 24, 4
@@ -161,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
 
     pieces = loose.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("pieces"))
     members = (
-        loose.join(pieces, "component")
+        join_hot_keys(loose, pieces, ["component"])
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
         .withColumn("other", F.explode(F.expr("if(pieces = 1, array(0), filter(sequence(0, pieces - 1), x -> x <> own))")))
         .select("node", "component", F.least("own", "other").alias("piece_a"), F.greatest("own", "other").alias("piece_b"))
@@ -170,14 +171,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
     wanted = docs.join(loose.select("node").hint("merge"), F.col("doc_id") == F.col("node")).select("node", "text")
     sets = wanted.mapInArrow(partial(_sets, n=shingle_words), "node long, shingles binary")
     links = (
-        members.join(sets, "node")
+        join_hot_keys(members, sets, ["node"])
         .join(kept_sketches, "node")
         .groupBy("component", "piece_a", "piece_b")
         .applyInPandas(lambda group: _link(group, percent), "a long, b long")
     )
     final = components(links, "near-linked")
     return (
-        sketches.join(nodes, same, "left")
+        join_hot_keys(sketches, nodes, same, "left")
         .join(final, "node", "left")
         .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("component_id").eqNullSafe(F.col("doc_id")), F.lit(True)).alias("kept"))
