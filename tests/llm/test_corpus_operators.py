@@ -173,6 +173,16 @@ def test_each_notice_gets_its_own_name(spark):
     assert {r.doc_id: r.licences for r in got} == {k: [name] for k, name in enumerate(expected)}
 
 
+def test_short_statements_name_a_licence(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"], "License: MIT": ["MIT"], "This library is MIT licensed.": ["MIT"], "Licensed under MIT.": ["MIT"],
+        "Released under GPLv3": ["GPL-3.0"], "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"], "SPDX-License-Identifier: BSD-2-Clause": ["BSD-2-Clause"],
+        "She studied at MIT and got her driving license there": [], "The licensed driver": [],
+    }
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in got] == list(texts.values())
+
+
 def test_licences_told_apart_by_version(spark):
     texts = {
         "The code is under the GNU General Public License, the text under CC BY-SA 3.0 as said before.": ["CC-BY-SA-3.0", "GPL"],

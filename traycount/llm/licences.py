@@ -82,7 +82,14 @@ NOTICES = [
 
 #: What comes before the name where a text is put under a licence; a name alone may be no more than a mention.
 LEADS = ("under", "under the", "under a", "terms of the")
-TEMPLATES = NOTICES + [(licence, f"{lead} {name}") for licence, names in NAMES.items() for name in names for lead in LEADS]
+#: Statements that may give a licence by its short name alone.
+STATEMENTS = ("SPDX-License-Identifier: {}", "License: {}", "{} licensed", "licensed under {}", "released under {}", "distributed under {}")
+_SHORT = [(name, name) for name in NAMES] + [(f"{kind}-{v}", f"{kind}v{v.removesuffix('.0')}") for kind, (_, versions) in _GNU.items() for v in versions.split()]
+TEMPLATES = (
+    NOTICES
+    + [(licence, f"{lead} {name}") for licence, names in NAMES.items() for name in names for lead in LEADS]
+    + [(licence, statement.format(short)) for licence, short in _SHORT for statement in STATEMENTS]
+)
 
 #: Words so frequent in any English text that they say nothing about licences.
 EVERYDAY = set("a all and any are as at be by can for from in is it not of on or that the this to under was with you".split())
