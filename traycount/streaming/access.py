@@ -1,11 +1,9 @@
 """Access sync as a stream: roster records are applied batch by batch as they are sent.
 
-Snapshots are versioned by batch: batch ``N`` reads version ``N`` of the users
-and grants and writes version ``N+1``, never the version it reads.  A batch
-replayed after a stop reads the same version and keeps an already committed
-``N+1``, so no request is applied twice.  Version 0 is the starting snapshot.
-Applying the requests batch by batch equals applying them all at once
-because each batch starts from the state the earlier requests left.
+Batch ``N`` reads version ``N`` of users and grants and appends version ``N+1``, so a batch that
+is repeated after a stop starts from the same version and no request is applied twice.
+Version 0 is the starting snapshot. Applying the requests batch by batch equals applying them
+all at once, because each batch starts from the state the earlier requests left.
 """
 
 from __future__ import annotations
@@ -13,44 +11,28 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
-from traycount.plans.access import GRANT_COLUMNS, USER_COLUMNS, roster_requests, sync_access
+from traycount.plans.access import GRANT_COLUMNS, SYNC_ACCESS_USERS_SQL, USER_COLUMNS, roster_requests, sync_access
 from traycount.sources.tables import SCHEMAS
-from traycount.streaming.stores import BatchTable, bind_stream
+from traycount.streaming.appended import append_batch, checkpoint_of, last_write, read_appended
 
 
-class SnapshotStore:
-    """Users and grants snapshot versions; version ``v`` is committed once per table."""
+def _versions(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return read_appended(spark, f"{root}/{table}", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[table].fields))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.tables = {
-            "users": BatchTable(spark, self.root + "/users", SCHEMAS["app_users"]),
-            "role_grants": BatchTable(spark, self.root + "/role_grants", SCHEMAS["role_grants"]),
-        }
 
-    def has(self, version: int) -> bool:
-        return all(version in t.committed_batches() for t in self.tables.values())
+def _append_version(users: DataFrame, grants: DataFrame, root: str, version: int) -> None:
+    append_batch(users.select(*USER_COLUMNS), f"{root}/app_users", version)
+    append_batch(grants.select(*GRANT_COLUMNS), f"{root}/role_grants", version)
 
-    def read(self, table: str, version: int) -> DataFrame:
-        t = self.tables[table]
-        attempt = t.committed_batches()[version]
-        return self.spark.read.schema(t.schema).parquet(t.batch_path(version, attempt))
 
-    def write(self, users: DataFrame, grants: DataFrame, version: int) -> None:
-        """Write a version; a table already committed for it (a replayed batch) is kept."""
-        for name, df in (("users", users.select(*USER_COLUMNS)), ("role_grants", grants.select(*GRANT_COLUMNS))):
-            if version not in self.tables[name].committed_batches():
-                self.tables[name].write(df, version)
-
-    def latest(self) -> int:
-        versions = set.intersection(*(set(t.committed_batches()) for t in self.tables.values()))
-        v = 0
-        while v + 1 in versions:
-            v += 1
-        return v
+def apply_roster(roster: DataFrame, batch_id: int, root: str, code_values: DataFrame, as_of: dt.datetime) -> None:
+    """Apply a batch of roster records to version ``batch_id`` of the snapshots under ``root``."""
+    users, grants = (last_write(_versions(roster.sparkSession, root, t).where(F.col("batch_id") == batch_id), "batch_id") for t in ("app_users", "role_grants"))
+    snapshots = sync_access(users, grants, roster_requests(roster), code_values, as_of)
+    _append_version(snapshots.users, snapshots.grants, root, batch_id + 1)
 
 
 def start_access_sync_stream(
@@ -59,43 +41,38 @@ def start_access_sync_stream(
     grants: DataFrame,
     code_values: DataFrame,
     root: str,
-    checkpoint: str,
     as_of: dt.datetime,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Apply roster records as they stream in, one snapshot version per batch."""
-    spark = roster_stream.sparkSession
-    store = SnapshotStore(spark, root)
-    if not store.has(0):
-        store.write(users, grants, 0)
-    bind_stream(roster_stream.sparkSession, root, checkpoint)
+    """Apply roster records as they stream in, one snapshot version per batch.
+
+    ``users`` and ``grants`` are the starting snapshot, used until the first batch has been applied.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Micro-batch ids are consecutive and survive restarts, so batch N
-        # always finds the version batch N-1 wrote, even when it is replayed.
-        u, g = store.read("users", batch_id), store.read("role_grants", batch_id)
-        snaps = sync_access(u, g, roster_requests(batch), code_values, as_of)
-        store.write(snaps.users, snaps.grants, batch_id + 1)
+        if batch_id == 0:
+            _append_version(users, grants, root, 0)
+        apply_roster(batch, batch_id, root, code_values, as_of)
 
-    w = roster_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    writer = roster_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_of(root))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_latest_users(spark: SparkSession, root: str) -> DataFrame:
-    store = SnapshotStore(spark, root)
-    return store.read("users", store.latest())
+def _latest(spark: SparkSession, root: str, table: str) -> DataFrame:
+    versions = _versions(spark, root, table)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return last_write(versions.where(F.col("batch_id") == F.lit(newest)), "batch_id")
 
 
-def read_latest_grants(spark: SparkSession, root: str) -> DataFrame:
-    store = SnapshotStore(spark, root)
-    return store.read("role_grants", store.latest())
-
+def read_latest_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users after the last batch; while a batch is being written, they can be ahead of the grants."""
+    return _latest(spark, root, "app_users")
 
-def _stream_sql() -> str:
-    from traycount.plans.access import SYNC_ACCESS_USERS_SQL
 
-    return SYNC_ACCESS_USERS_SQL
+def read_latest_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Grants after the last batch."""
+    return _latest(spark, root, "role_grants")
 
 
 # Whatever the batch boundaries, the final users snapshot equals the one-run sync.
-ACCESS_SYNC_STREAM_SQL = _stream_sql()
+ACCESS_SYNC_STREAM_SQL = SYNC_ACCESS_USERS_SQL

@@ -1,123 +1,41 @@
 """Attendance ingest as a stream: feed files become the attendance table as they arrive.
 
-Layout under ``root`` (append-only, see ``streaming.stores``):
-
-* ``rows``     rows that need no folding, final values, per batch and date.
-* ``members``  dated rows of the split-reporting feed to fold, per batch and date.
-* ``merged``   folded rows, recomputed for the dates a batch touches.
-
-The attendance table is ``rows`` plus ``merged``; ``read_attendance`` returns
-it.  A member arriving late or in another batch than the rest of its group
-only causes that date's folded rows to be recomputed from ``members``.
+Spark's Parquet sink appends each parsed feed row exactly once. Rows of schools that are folded
+into one stay apart in the files and are summed when the table is read, so it doesn't matter
+in which order or batch they come.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-
-from traycount.plans.attendance import (
-    ATTENDANCE_COLUMNS,
-    finish_attendance,
-    fold_members,
-    parsed_feed_rows,
-    tag_members,
-)
-from traycount.streaming.stores import BatchTable, KeyedVersions, bind_stream, distinct_values
-
-ATTENDANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("school_name", T.StringType()),
-        T.StructField("att_date", T.DateType()),
-        T.StructField("membership", T.LongType()),
-        T.StructField("absences", T.DoubleType()),
-        T.StructField("attendance", T.DoubleType()),
-    ]
-)
-_MEMBER_SCHEMA = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("school_name", T.StringType()),
-        T.StructField("membership", T.LongType()),
-        T.StructField("absences", T.DoubleType()),
-        T.StructField("_prefix", T.StringType()),
-        T.StructField("att_date", T.DateType()),
-    ]
-)
-
-
-class AttendanceStore:
-    """The attendance table kept incrementally under ``root``."""
+from pyspark.sql.streaming.query import StreamingQuery
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.rows = BatchTable(spark, self.root + "/rows", ATTENDANCE_SCHEMA, ["att_date"])
-        self.members = BatchTable(spark, self.root + "/members", _MEMBER_SCHEMA, ["att_date"])
-        self.merged = KeyedVersions(spark, self.root + "/merged", ATTENDANCE_SCHEMA, "att_date")
+from traycount.plans.attendance import PREPARE_ATTENDANCE_SQL, finish_attendance, fold_members, parsed_feed_rows, tag_members
+from traycount.streaming.appended import checkpoint_of
 
-    def apply(self, feed_rows: DataFrame, batch_id: int) -> list:
-        """Fold one batch of raw feed rows in; returns the dates whose attendance changed."""
-        tagged = tag_members(parsed_feed_rows(feed_rows))
-        plain = finish_attendance(tagged.where(F.col("_prefix").isNull()))
-        self.rows.write(plain, batch_id)
-        members = tagged.where(F.col("_prefix").isNotNull() & F.col("att_date").isNotNull())
-        self.members.write(members, batch_id)
-        member_dates = distinct_values(members, "att_date")
-        if member_dates:
-            stored = self.members.read().where(F.col("att_date").isin(member_dates))
-            merged = finish_attendance(fold_members(stored))
-            self.merged.write_keys(merged.select(*ATTENDANCE_COLUMNS), batch_id, member_dates)
-        return sorted(set(distinct_values(plain, "att_date")) | set(member_dates))
+FEED_ROWS = "line_no long, feed string, school_name string, att_date date, membership long, absences double, _prefix string"
 
-    def read(self) -> DataFrame:
-        rows = self.rows.read().select(*ATTENDANCE_COLUMNS)
-        return rows.unionByName(self.merged.read().select(*ATTENDANCE_COLUMNS))
 
-    def read_dates(self, dates: list) -> DataFrame:
-        """Rows of some dates only; both stores are partitioned by date, so others are not read."""
-        return self.read().where(F.col("att_date").isin(dates))
+def attendance_of(feed_rows: DataFrame) -> DataFrame:
+    """The attendance table that stored feed rows make up."""
+    plain = feed_rows.where("_prefix is null").drop("_prefix")
+    return finish_attendance(plain.unionByName(fold_members(feed_rows)))
 
 
 def read_attendance(spark: SparkSession, root: str) -> DataFrame:
     """The attendance table written by ``start_attendance_ingest``."""
-    return AttendanceStore(spark, root).read()
+    return attendance_of(spark.read.schema(FEED_ROWS).parquet(root))
 
 
-def start_attendance_ingest(
-    feed_stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
+def start_attendance_ingest(feed_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the attendance table under ``root`` current as feed rows stream in.
 
     ``feed_stream`` is a streaming read of ``attendance_feed`` rows (declared
-    schema).  Progress is kept in ``checkpoint``; a restarted query resumes
-    after the last committed batch.
+    schema). A restarted query goes on after the last batch it wrote.
     """
-    store = AttendanceStore(feed_stream.sparkSession, root)
-    bind_stream(feed_stream.sparkSession, root, checkpoint)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    w = feed_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
-
-
-def _stream_sql() -> str:
-    from traycount.plans.attendance import PREPARE_ATTENDANCE_SQL
-
-    return PREPARE_ATTENDANCE_SQL
+    writer = tag_members(parsed_feed_rows(feed_stream)).writeStream.format("parquet").option("checkpointLocation", checkpoint_of(root))
+    return writer.trigger(**(trigger or {"availableNow": True})).start(root)
 
 
 # Once every row has been read, the streamed table equals the batch attendance table.
-ATTENDANCE_STREAM_SQL = _stream_sql()
+ATTENDANCE_STREAM_SQL = PREPARE_ATTENDANCE_SQL

@@ -1,123 +1,72 @@
 """Claim audit as a stream: issues stay current as claims and attendance arrive.
 
-Claims and attendance rows come in one stream (a union of the two inputs).
-A batch stores its keyed claims by date, folds its attendance rows into an
-``AttendanceStore``, and recomputes the issues of every date it touched:
-issues of a date depend only on that date's claims and attendance.  So a
-claim that arrives before its attendance row, or whose verdict changes when a
-folded attendance row gains members, is settled when the later row arrives.
+Claims and attendance rows come in one stream (a union of the two inputs). A batch appends
+both to their tables and audits anew every date it touched: issues of a date depend only on
+that date's claims and attendance. So a claim that arrives before its attendance row, or whose
+verdict changes when a folded attendance row gains members, is settled when the later row arrives.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.query import StreamingQuery
 
-from traycount.plans.audit import ISSUE_COLUMNS, keyed_claims, match_attendance, over_claims
+from traycount.plans.attendance import parsed_feed_rows, tag_members
+from traycount.plans.audit import CLAIM_AUDIT_SQL, ISSUE_COLUMNS, keyed_claims, match_attendance, over_claims
 from traycount.sources.tables import SCHEMAS
-from traycount.streaming.attendance import AttendanceStore
-from traycount.streaming.stores import BatchTable, KeyedVersions, bind_stream, distinct_values
-
-ISSUE_SCHEMA = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("school_name", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("meal_type", T.StringType()),
-        T.StructField("total_meal_count", T.LongType()),
-        T.StructField("attendance", T.DoubleType()),
-        T.StructField("meals_over", T.DoubleType()),
-        T.StructField("att_date", T.DateType()),
-    ]
-)
-_CLAIM_SCHEMA = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("school_name", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("meal_type", T.StringType()),
-        T.StructField("total_meal_count", T.LongType()),
-        T.StructField("sale_date", T.DateType()),
-    ]
-)
+from traycount.streaming.appended import append_batch, checkpoint_of, last_write, read_appended
+from traycount.streaming.attendance import FEED_ROWS, attendance_of
 
-SOURCE_COL = "_input"
+CLAIMS = "line_no long, school_name string, region string, sale_date date, meal_type string, total_meal_count long"
+ISSUES = (
+    "line_no long, school_name string, region string, att_date date, meal_type string, "
+    "total_meal_count long, attendance double, meals_over double"
+)
 
 
 def tag_inputs(attendance_stream: DataFrame, claims_stream: DataFrame) -> DataFrame:
     """One stream of both inputs; ``_input`` tells them apart."""
-    a = attendance_stream.withColumn(SOURCE_COL, F.lit("attendance"))
-    c = claims_stream.withColumn(SOURCE_COL, F.lit("claims"))
-    return a.unionByName(c, allowMissingColumns=True)
-
-
-class IssueStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.attendance = AttendanceStore(spark, self.root + "/attendance")
-        self.claims = BatchTable(spark, self.root + "/claims", _CLAIM_SCHEMA, ["sale_date"])
-        self.issues = KeyedVersions(spark, self.root + "/issues", ISSUE_SCHEMA, "att_date")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        att_rows = batch.where(F.col(SOURCE_COL) == "attendance").select(
-            *[f.name for f in SCHEMAS["attendance_feed"].fields]
-        )
-        claim_rows = batch.where(F.col(SOURCE_COL) == "claims").select(
-            *[f.name for f in SCHEMAS["meal_claims"].fields]
-        )
-        touched = set(self.attendance.apply(att_rows, batch_id))
-        keyed = keyed_claims(claim_rows).where(F.col("school_name").isNotNull() & F.col("sale_date").isNotNull())
-        self.claims.write(keyed, batch_id)
-        touched |= set(distinct_values(keyed, "sale_date"))
-        if not touched:
-            return
-        dates = sorted(touched)
-        claims = self.claims.read().where(F.col("sale_date").isin(dates))
-        matched = match_attendance(claims, self.attendance.read_dates(dates))
-        # Every touched date gets a new version, also one whose issues all
-        # vanished (a folded attendance row gained members).
-        self.issues.write_keys(over_claims(matched), batch_id, dates)
-
-    def read(self) -> DataFrame:
-        return self.issues.read().select(*ISSUE_COLUMNS)
+    feed, claims = attendance_stream.withColumn("_input", F.lit("attendance")), claims_stream.withColumn("_input", F.lit("claims"))
+    return feed.unionByName(claims, allowMissingColumns=True)
+
+
+def audit_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Append a batch of ``tag_inputs`` to the tables under ``root``, with the issues of all dates it touches."""
+    spark = batch.sparkSession
+    feed = tag_members(parsed_feed_rows(batch.where("_input = 'attendance'").select(SCHEMAS["attendance_feed"].names))).where("att_date is not null")
+    claims = keyed_claims(batch.where("_input = 'claims'").select(SCHEMAS["meal_claims"].names)).where("school_name is not null and sale_date is not null")
+    append_batch(feed, f"{root}/feed_rows", batch_id)
+    append_batch(claims, f"{root}/claims", batch_id)
+
+    # Dates are few, and as literals they let the scans skip files of other dates.
+    dates = [d for (d,) in feed.select("att_date").union(claims.select("sale_date")).distinct().collect()]
+    known_feed = last_write(read_appended(spark, f"{root}/feed_rows", FEED_ROWS).where(F.col("att_date").isin(dates)), "batch_id")
+    known_claims = last_write(read_appended(spark, f"{root}/claims", CLAIMS).where(F.col("sale_date").isin(dates)), "batch_id")
+    issues = over_claims(match_attendance(known_claims, attendance_of(known_feed)))
+    # A date without issues gets a row of nulls, which takes the place of issues found earlier.
+    touched = spark.createDataFrame([(d,) for d in dates], "att_date date")
+    append_batch(touched.join(issues, "att_date", "left"), f"{root}/issues", batch_id)
 
 
 def read_issues(spark: SparkSession, root: str) -> DataFrame:
     """The issues table written by ``start_claim_audit_stream``."""
-    return IssueStore(spark, root).read()
+    return last_write(read_appended(spark, f"{root}/issues", ISSUES), "att_date").where("meals_over is not null").select(*ISSUE_COLUMNS)
 
 
-def start_claim_audit_stream(
-    attendance_stream: DataFrame,
-    claims_stream: DataFrame,
-    root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
+def start_claim_audit_stream(attendance_stream: DataFrame, claims_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the issues table under ``root`` equal to the audit of everything read so far."""
-    store = IssueStore(attendance_stream.sparkSession, root)
-    bind_stream(attendance_stream.sparkSession, root, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store.apply(batch, batch_id)
+            audit_batch(batch, batch_id, root)
         finally:
             batch.unpersist()
 
-    stream = tag_inputs(attendance_stream, claims_stream)
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def _stream_sql() -> str:
-    from traycount.plans.audit import CLAIM_AUDIT_SQL
-
-    return CLAIM_AUDIT_SQL
+    writer = tag_inputs(attendance_stream, claims_stream).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_of(root))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 # Once both inputs have been read, the streamed issues equal the batch audit.
-CLAIM_AUDIT_STREAM_SQL = _stream_sql()
+CLAIM_AUDIT_STREAM_SQL = CLAIM_AUDIT_SQL
