@@ -20,6 +20,7 @@ from traycount.plans import access
 from traycount.plans import attendance as att
 from traycount.plans import audit
 from traycount.plans import contacts
+from traycount.plans import followup
 from traycount.plans import history
 from traycount.plans import notices
 from traycount.plans import reimbursement
@@ -212,6 +213,18 @@ def notice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.notice_history(Tables(spark, tables_dir).notice_log)
 
 
+def site_mixups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over-claims that the campus's other site could absorb."""
+    t = Tables(spark, tables_dir)
+    return followup.site_mixups(t.meal_claims, _attendance(t))
+
+
+def weekly_run_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which weekly reviews flagged each claim, on the data known at the time."""
+    t = Tables(spark, tables_dir)
+    return followup.weekly_run_replay(t.meal_claims, t.attendance_feed)
+
+
 # --------------------------------------------------------------------- sales
 
 SEMESTER_START = dt.date(2024, 1, 1)
@@ -304,6 +317,12 @@ def meals_to_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.meals_to_prepare(write_parquet(days, new_run_folder(spark, "daily_meals")))
 
 
+def flagged_day_menu_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Menu item sales of each campus on the dates it is flagged for, to compare with its own counts."""
+    t = Tables(spark, tables_dir)
+    return followup.flagged_day_menu_sales(t.meal_claims, _attendance(t), _extract(t, SEMESTER_START, SEMESTER_END))
+
+
 def menu_item_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu items by student meals served, per region and meal type."""
     return sales.menu_item_ranking(_extract(Tables(spark, tables_dir), SEMESTER_START, SEMESTER_END))
