@@ -29,6 +29,8 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 
 #: Words per language that each task keeps to find the commonest; a count is short by at most 1/20,000 of the task's words.
 SUMMARY_WORDS = 20_000
+#: Parts in which a language's words are ranked first, so that no task ranks them all.
+RANKED_PARTS = 64
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
 
 
@@ -131,11 +133,15 @@ def language_references(docs: DataFrame, common_words: int = 40, enough_words: i
     Every language with ``enough_words`` words has one, of about ``common_words`` numbers.
     """
     by_kind = Window.partitionBy("lang", "kind")
+    # The commonest words of a language are among the commonest of each hashed part of its words.
+    by_part = Window.partitionBy("lang", "kind", F.pmod(F.xxhash64("key"), F.lit(RANKED_PARTS)))
     parts = (
         docs.select("text", "lang")
         .mapInArrow(_summarise, "lang string, kind string, key long, amount double")
         .groupBy("lang", "kind", "key")
         .agg(F.sum("amount").alias("amount"))
+        .withColumn("rank", F.row_number().over(by_part.orderBy(F.desc("amount"), "key")))
+        .where(F.col("rank") <= SUMMARY_WORDS)
         .withColumn("total", F.max(F.when(F.col("kind") == "total", F.col("amount"))).over(Window.partitionBy("lang")))
         .where(F.col("total") >= enough_words)
         .withColumn("rank", F.row_number().over(by_kind.orderBy(F.desc("amount"), "key")))
