@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from traycount import jobs
+from traycount.operators.spread import spread_by
 from traycount.plans import followup, sales
 from traycount.sources.tables import Tables
 from traycount.streaming.pos import count_batch, read_tier_counts
@@ -37,6 +38,12 @@ def _below(plan: str, node: str) -> str:
     return "\n".join(lines[at + 1 : end])
 
 
+def test_partitions_follow_the_number_of_rows(spark):
+    ids = spark.range(1000).select((F.col("id") % 100).alias("id"))
+    assert spread_by(ids, "id", 20).rdd.getNumPartitions() == 51
+    assert spread_by(ids, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_batch_adds_one_file_to_a_block(spark, tmp_path):
     headers = spark.range(1, 2001).repartition(8).selectExpr("id AS sale_id", "'Oak' AS campus", "'Academy' AS site", "'r' AS region", "'s' AS state", "date'2024-02-05' AS sale_date")
     lines = headers.selectExpr("sale_id", "'Lunch' AS meal_type", "'Tray' AS menu_item", "1L AS free_count", "0L AS reduced_count", "0L AS paid_count", "1L AS total_meal_count")
