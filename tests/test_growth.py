@@ -44,6 +44,12 @@ def test_partitions_follow_the_number_of_rows(spark):
     assert spread_by(ids, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_orphans_and_voids_sort_no_headers(spark, sf01, unmeasured):
+    assert "Join" not in _plan(jobs.orphan_sale_lines(spark, sf01))
+    voids = _plan(jobs.voided_person_lines(spark, sf01))
+    assert "ShuffledHashJoin" in voids and "SortMergeJoin" not in voids
+
+
 def test_a_batch_adds_one_file_to_a_block(spark, tmp_path):
     headers = spark.range(1, 2001).repartition(8).selectExpr("id AS sale_id", "'Oak' AS campus", "'Academy' AS site", "'r' AS region", "'s' AS state", "date'2024-02-05' AS sale_date")
     lines = headers.selectExpr("sale_id", "'Lunch' AS meal_type", "'Tray' AS menu_item", "1L AS free_count", "0L AS reduced_count", "0L AS paid_count", "1L AS total_meal_count")
