@@ -38,6 +38,13 @@ def _below(plan: str, node: str) -> str:
     return "\n".join(lines[at + 1 : end])
 
 
+def test_sales_meet_their_lines_without_texts(spark, sf01, unmeasured):
+    t = Tables(spark, sf01)
+    rows = sales.person_rows(t.person_sales, t.person_sale_lines, t.schools, t.code_values, "2024-01-01", "2024-06-30")
+    feeds = _below(_plan(rows), "SortMergeJoin [person_sale_id")
+    assert "buyer_school_id" in feeds and "campus" not in feeds and "grade_code" not in feeds
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     ids = spark.range(1000).select((F.col("id") % 100).alias("id"))
     assert spread_by(ids, "id", 20).rdd.getNumPartitions() == 51
