@@ -38,13 +38,22 @@ def _below(plan: str, node: str) -> str:
     return "\n".join(lines[at + 1 : end])
 
 
-def test_sales_meet_their_lines_without_texts(spark, sf01, unmeasured):
+def test_sales_meet_their_lines_without_texts(spark, sf01, unmeasured, monkeypatch):
+    monkeypatch.setattr(sales, "MAX_BROADCAST_SALES", 0)
     t = Tables(spark, sf01)
     rows = sales.person_rows(t.person_sales, t.person_sale_lines, t.schools, t.code_values, "2024-01-01", "2024-06-30")
     feeds = _below(_plan(rows), "SortMergeJoin [person_sale_id")
     assert "buyer_school_id" in feeds and "campus" not in feeds and "grade_code" not in feeds
 
 
+def test_lines_of_other_sales_are_dropped_where_they_are_read(spark, sf01, unmeasured, monkeypatch):
+    extract = jobs.sales_extract_region(spark, sf01)
+    assert "BroadcastHashJoin [person_sale_id" in _below(_plan(extract), "SortMergeJoin [person_sale_id")
+    few = sorted(map(str, extract.collect()))
+    monkeypatch.setattr(sales, "MAX_BROADCAST_SALES", 0)
+    assert few and few == sorted(map(str, jobs.sales_extract_region(spark, sf01).collect()))
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     ids = spark.range(1000).select((F.col("id") % 100).alias("id"))
     assert spread_by(ids, "id", 20).rdd.getNumPartitions() == 51
