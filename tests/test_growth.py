@@ -54,6 +54,13 @@ def test_lines_of_other_sales_are_dropped_where_they_are_read(spark, sf01, unmea
     assert few and few == sorted(map(str, jobs.sales_extract_region(spark, sf01).collect()))
 
 
+def test_extract_is_written_compressed(spark, sf01, tmp_path):
+    rows = jobs.sales_extract(spark, sf01, str(tmp_path / "out"))
+    assert glob.glob(str(tmp_path / "out/csv/*.csv.gz"))
+    text = spark.read.option("header", True).csv(str(tmp_path / "out/csv"))
+    assert text.columns == rows.columns and text.count() == rows.count()
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     ids = spark.range(1000).select((F.col("id") % 100).alias("id"))
     assert spread_by(ids, "id", 20).rdd.getNumPartitions() == 51
