@@ -61,6 +61,19 @@ def test_extract_is_written_compressed(spark, sf01, tmp_path):
     assert text.columns == rows.columns and text.count() == rows.count()
 
 
+def test_sales_are_filtered_by_flagged_days_in_place(spark, unmeasured):
+    day = dt.date(2024, 1, 8)
+    claims = spark.createDataFrame([(1, "Oak", "Academy", "2024-01-08", "Lunch", 9)], "line_no long, campus string, site string, sale_date string, meal_type string, total_meal_count long")
+    attendance = spark.createDataFrame([(1, "Oak Academy", day, 5.0)], "line_no long, school_name string, att_date date, attendance double")
+    extract = spark.createDataFrame(
+        [("Oak", day, "Academy", "Lunch", "Tray", 1, 0, 0, 1), ("Oak", None, "Academy", "Lunch", "Tray", 1, 0, 0, 1)],
+        "campus string, sale_date date, site string, meal_type string, menu_item string, free_count long, reduced_count long, paid_count long, total_meal_count long",
+    )
+    found = followup.flagged_day_menu_sales(claims, attendance, extract)
+    assert "BroadcastHashJoin [campus" in _plan(found)
+    assert [(r.sale_date, r.free_count) for r in found.collect()] == [(day, 1)]
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     ids = spark.range(1000).select((F.col("id") % 100).alias("id"))
     assert spread_by(ids, "id", 20).rdd.getNumPartitions() == 51

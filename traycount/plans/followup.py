@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from traycount.functions.dates import CLAIM_DATE_FORMATS, FEED_DATE_FORMATS, parse_date
 from traycount.functions.text import school_key
+from traycount.operators.broadcast import broadcast_if_small
 from traycount.operators.first_match import first_per_key
 from traycount.operators.hot_keys import join_hot_keys
 from traycount.plans.attendance import MERGED_SUFFIX, SPLIT_FEED, attendance_lookup, tag_members
@@ -57,9 +58,12 @@ def site_mixups(claims: DataFrame, attendance: DataFrame) -> DataFrame:
 
 
 def flagged_day_menu_sales(claims: DataFrame, attendance: DataFrame, extract: DataFrame) -> DataFrame:
-    """Menu item sales of each campus on the dates it is flagged for, over all its sites and meal types."""
-    flagged = join_hot_keys(_dated_claims(claims), _present(attendance), _DAY).where("total_meal_count > attendance").select("campus", "sale_date").distinct()
-    sold = extract.join(flagged, ["campus", "sale_date"], "left_semi")
+    """Menu item sales of each campus on the dates it is flagged for, over all its sites and meal types.
+
+    The flagged dates are gathered in one row per campus, few enough to filter the sales where they are.
+    """
+    flagged = join_hot_keys(_dated_claims(claims), _present(attendance), _DAY).where("total_meal_count > attendance").groupBy("campus").agg(F.collect_set("sale_date").alias("flagged_on"))
+    sold = extract.join(broadcast_if_small(flagged), "campus").where(F.array_contains("flagged_on", F.col("sale_date")))
     counts = ["free_count", "reduced_count", "paid_count", "total_meal_count"]
     return sold.groupBy("campus", "sale_date", "site", "meal_type", "menu_item").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
 
