@@ -1,9 +1,11 @@
 """Streamed tables: repeated batches count once, late rows change earlier verdicts, and a restart goes on."""
 
 import datetime as dt
+import glob
 
 from traycount.plans.attendance import MEMBER_SUFFIXES, SPLIT_FEED
 from traycount.sources.tables import SCHEMAS, read_table_stream
+from traycount.streaming import alerts
 from traycount.streaming.appended import append_batch, last_write, read_appended
 from traycount.streaming.attendance import read_attendance, start_attendance_ingest
 from traycount.streaming.audit import audit_batch, read_issues, tag_inputs
@@ -65,3 +67,38 @@ def test_lines_count_once_whether_before_or_after_their_sale(spark, tmp_path):
     for batch_id, part in [(0, (headers.limit(0), lines)), (1, (headers, lines.limit(0))), (2, (headers.limit(0), lines.where("sale_id = 1"))), (2, (headers.limit(0), lines.where("sale_id = 1")))]:
         count_batch(*part, batch_id, str(tmp_path))
     assert sorted((r.sale_id, r.free_count, r.total_meal_count) for r in read_tier_counts(spark, str(tmp_path)).collect()) == [(1, 2, 6), (3_000_000, 0, 1)]
+
+
+def _claim(line_no, campus, day):
+    return {"line_no": line_no, "campus": campus, "site": "Academy", "sale_date": "2024-01-08", "loaded_at": dt.datetime(2024, 1, 1) + dt.timedelta(day)}
+
+
+def _report(line_no, school, day, date="2024-01-08"):
+    return {"line_no": line_no, "feed": "central", "school_name": school, "att_date": date, "loaded_at": dt.datetime(2024, 1, 1) + dt.timedelta(day)}
+
+
+def _alert_batch(spark, root, batch_id, claims, reports):
+    alerts.alert_batch(alerts.tag_inputs(_table(spark, "meal_claims", *claims), _table(spark, "attendance_feed", *reports)), batch_id, root)
+    return sorted(r.line_no for r in alerts.read_alerts(spark, root).collect())
+
+
+def test_alerts_come_once_when_both_inputs_are_past_the_wait(spark, tmp_path):
+    root = str(tmp_path)
+    claims = [_claim(1, "Oak", 8), _claim(2, "Elm", 8), _claim(3, "Ash", 8), _claim(3, "Ash", 8)]
+    assert _alert_batch(spark, root, 0, claims, []) == []
+    assert _alert_batch(spark, root, 1, [], [_report(1, "Elm Academy", 22), _report(2, "Ash Academy", 23)]) == []
+    # A claim without a school shows that the claims have gone past the wait.
+    for _ in range(2):
+        assert _alert_batch(spark, root, 2, [_claim(4, None, 23)], []) == [1, 3, 3]
+    assert _alert_batch(spark, root, 3, [_claim(5, "Oak", 60)], [_report(3, "Oak Academy", 60)]) == [1, 3, 3]
+
+
+def test_alerts_leave_settled_claims_and_other_months_unread(spark, tmp_path):
+    root = str(tmp_path)
+    assert _alert_batch(spark, root, 0, [_claim(1, "Oak", 8), _claim(2, None, 30)], [_report(1, "Elm Academy", 30, "2023-11-06")]) == [1]
+    settled = glob.glob(f"{root}/claims/*/*/*/*.parquet") + glob.glob(f"{root}/reports/*/*/*/*.parquet")
+    assert len(settled) == 2
+    for file in settled:
+        with open(file, "wb") as f:
+            f.write(b"damaged on purpose for this test")
+    assert _alert_batch(spark, root, 1, [_claim(3, "Ash", 31), _claim(4, None, 60)], [_report(2, "Ash Academy", 60)]) == [1, 3]
